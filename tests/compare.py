@@ -76,9 +76,16 @@ def assert_matches_sql(df, data_dir: str, statement: str, rel: float = 1e-9) ->
     columns = df.columns
     expected = duck(data_dir, statement)
     assert list(expected.columns) == list(columns), f"{list(expected.columns)} != {columns}"
-    from pyspark.sql.types import DateType
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType, TimestampType
 
     for f in df.schema.fields:
+        if isinstance(f.dataType, TimestampType):
+            # Instants compare as epoch microseconds, whatever the session zone.
+            df = df.withColumn(f.name, F.unix_micros(f.name))
+            expected[f.name] = expected[f.name].astype(object).map(
+                lambda v: None if pd.isna(v) else int(pd.Timestamp(v).value // 1000)
+            )
         if isinstance(f.dataType, DateType):
             expected[f.name] = expected[f.name].astype(object).map(lambda v: None if pd.isna(v) else _as_date(v))
     actual = rows(df.toPandas(), columns)
