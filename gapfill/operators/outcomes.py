@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfill.config import CUTOFF
-from gapfill.functions.clock import local_date, local_micros_of_day, local_time, ntz_text, parse_time_of_day
+from gapfill.functions.clock import (
+    local_date,
+    local_micros_of_day,
+    local_time,
+    ntz_micros_of_day,
+    ntz_text,
+    parse_time_of_day,
+)
 
 SESSION = ["ticker", "date"]
 
@@ -50,6 +57,18 @@ def session_bars(intraday: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     )
 
 
+def local_session_bars(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """As session_bars, for bars already stamped with a local bar_ts."""
+    return bars.where(ntz_micros_of_day("bar_ts") < F.lit(parse_time_of_day(cutoff))).select(
+        "ticker",
+        F.to_date("bar_ts").alias("date"),
+        "bar_ts",
+        F.col("open").alias("bar_open"),
+        F.col("close").alias("bar_close"),
+        F.col("volume").alias("bar_volume"),
+    )
+
+
 def join_session_bars(sessions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each screened session with its bars on the session date (inner join)."""
     return sessions.join(bars, SESSION, "inner")
