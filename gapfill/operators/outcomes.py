@@ -57,8 +57,9 @@ def session_bars(intraday: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     )
 
 
-def local_session_bars(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """As session_bars, for bars already stamped with a local bar_ts."""
+def local_session_bars(bars: DataFrame, cutoff: str = CUTOFF, keep=()) -> DataFrame:
+    """As session_bars, for bars already stamped with a local bar_ts;
+    ``keep`` names extra bar columns to carry along."""
     return bars.where(ntz_micros_of_day("bar_ts") < F.lit(parse_time_of_day(cutoff))).select(
         "ticker",
         F.to_date("bar_ts").alias("date"),
@@ -66,6 +67,7 @@ def local_session_bars(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
         F.col("open").alias("bar_open"),
         F.col("close").alias("bar_close"),
         F.col("volume").alias("bar_volume"),
+        *keep,
     )
 
 
@@ -130,6 +132,16 @@ def report_columns(decided: DataFrame, company: DataFrame) -> DataFrame:
     )
 
 
+def report_columns_from_bars(decided: DataFrame) -> DataFrame:
+    """The 17 report columns when the deciding bar carries company attributes."""
+    return decided.select(
+        "ticker", "date", "final_outcome", "gap_percent", "gap_target", "prev_close",
+        "open", "close", "avg_volume_30",
+        ntz_text("bar_ts").alias("bar_time"),
+        "bar_open", "bar_close", "bar_volume", "market_cap", "sector", "company_name", "bar_ts",
+    )
+
+
 def first_cross(joined: DataFrame) -> DataFrame:
     """Earliest hit of every session with at least one, however many of its
     bars are hits."""
