@@ -14,18 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV dialect shared by writers and readers: doubled quotes inside quoted
-# fields, no trimming, empty unquoted field = NULL, "" = empty string.
+# CSV dialect of reports: doubled quotes inside quoted fields, no trimming,
+# NULL written as an empty field.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
+# Snapshots must read back exactly, so NULL and the empty string differ:
+# NULL is written as \N and the empty string as "".
+SNAPSHOT_OPTIONS = dict(CSV_OPTIONS, nullValue="\\N", emptyValue='""')
+
 
 def write_per_ticker(df: DataFrame, path: str, order_by=("date",), fmt: str = "parquet") -> None:
     """One folder per ticker, rows sorted by ``order_by`` inside it.
@@ -62,7 +64,7 @@ def write_single_csv(df: DataFrame, path: str, order_by) -> None:
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """Replace the whole snapshot folder with the rows of ``df`` as headed CSV."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -71,6 +73,50 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     enforceSchema is off so a header that does not match the schema fails
     instead of silently shifting columns.
     """
-    opts = dict(CSV_OPTIONS)
+    opts = dict(SNAPSHOT_OPTIONS)
     opts.pop("emptyValue")
     return spark.read.schema(schema).options(**opts).option("enforceSchema", "false").csv(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def merge_into_partitioned(
+    spark: SparkSession,
+    batch: DataFrame,
+    store: str,
+    key,
+    partition_col: str,
+    staging: str,
+) -> None:
+    """Merge ``batch`` into a Parquet table partitioned by ``partition_col``.
+
+    Only the partitions the batch touches are rewritten: their stored rows
+    and the batch rows are combined, one row kept per ``key`` (rows sharing
+    a key are identical), staged under ``staging`` and swapped in with a
+    dynamic partition overwrite. The merge is a pure function of stored rows
+    and batch, so reloading a batch changes nothing and rerunning a load
+    that stopped midway converges to the same table.
+    """
+    key = list(key)
+    if _exists(spark, store):
+        stored = spark.read.parquet(store)
+        touched = batch.select(partition_col).distinct()
+        affected = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
+        merged = affected.unionByName(batch)
+    else:
+        merged = batch
+    merged.dropDuplicates(key).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .select(*batch.columns)
+        .repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(store)
+    )
