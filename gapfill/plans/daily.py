@@ -162,3 +162,7 @@ SELECT f.date, c.sector, count(*) AS tickers,
        count(*) FILTER (WHERE gap_percent BETWEEN -8 AND -2) / count(*) AS share
 FROM features f LEFT JOIN company c ON f.ticker = c.ticker
 WHERE gap_percent IS NOT NULL GROUP BY f.date, c.sector"""
+
+# Listed tickers' features over all history (the streamed feature table).
+DAILY_FEATURES_ALL_HISTORY_SQL = f"""WITH {_ALL}, {sql.features_cte(lookback=False)}
+SELECT ticker, date, gap_percent, gap_target, prev_close, open, close, avg_volume_30 FROM features"""
