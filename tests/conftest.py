@@ -28,6 +28,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("gapfill-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
