@@ -15,7 +15,6 @@ from gapfill.config import SESSION_FIRST_BAR, SESSION_LAST_BAR
 from gapfill.functions.clock import (
     local_bucket_start,
     local_date,
-    local_micros,
     local_micros_of_day,
     local_time,
     parse_time_of_day,
@@ -161,6 +160,3 @@ def reconcile_daily(daily: DataFrame, bars: DataFrame) -> DataFrame:
     )
     return flagged.where(F.col("open_diff") | F.col("close_diff") | F.col("high_diff") | F.col("low_diff"))
 
-
-def local_micros_col(ts: str = "ts") -> Column:
-    return local_micros(ts)

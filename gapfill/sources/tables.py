@@ -57,10 +57,11 @@ def clean_intraday_bars(intraday_bars: DataFrame) -> DataFrame:
 def distinct_trades(trades: DataFrame) -> DataFrame:
     """One row per trade_id; re-sent copies are exact repeats of the original.
 
-    The shuffle is keyed on trade_id, which spreads even a ticker holding a
-    large share of all trades evenly over the tasks.
+    Grouping on the whole row keeps the deduplication a hash aggregate (no
+    sort of the trade table) whose shuffle key includes trade_id, so even a
+    ticker holding a large share of all trades spreads evenly over tasks.
     """
-    return trades.dropDuplicates(["trade_id"])
+    return trades.select(*TRADE_COLUMNS).distinct()
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
