@@ -44,9 +44,12 @@ def clean_daily_bars(daily_bars: DataFrame) -> DataFrame:
     """Provider daily bars with NaN prices as NULL and one row per (ticker, date).
 
     Rows sharing a key are exact repeats, so keeping any one of them keeps
-    the distinct rows; the key is cheaper to hash than the whole row.
+    the distinct rows. The rows are hash-partitioned by ticker first: that
+    one shuffle serves both the deduplication and the per-ticker windows
+    that follow, instead of one shuffle for each. A ticker's daily history is
+    bounded by its trading days, so no task gets an outsized share.
     """
-    return with_nan_as_null(daily_bars, DAILY_PRICE_COLUMNS).dropDuplicates(["ticker", "date"])
+    return with_nan_as_null(daily_bars, DAILY_PRICE_COLUMNS).repartition("ticker").dropDuplicates(["ticker", "date"])
 
 
 def clean_intraday_bars(intraday_bars: DataFrame) -> DataFrame:
