@@ -7,10 +7,13 @@ derive them from the operator's full output.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfill.llm import line_rules, minhash
+from gapfill.llm import bpe, line_rules, minhash, repeats
 from gapfill.sources.tables import read_table
 
 
@@ -31,3 +34,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     docs = minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
     return docs.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def _digest_ids(batches):
+    for batch in batches:
+        raw = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), pa.array(raw), batch.column(2)],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded"],
+        )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as byte-level BPE tokens and back, as digests of both."""
+    ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    digests = tokens.mapInArrow(_digest_ids, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
+    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its repeated 200-byte strings."""
+    docs = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return docs.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

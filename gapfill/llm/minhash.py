@@ -146,6 +146,13 @@ def near_duplicates(
     members = scratch.save(members.join(rank, "id"), "ranked")
     scratch.drop("members", "crowded", "met")
 
+    # Texts grow with the input, so they always meet the chosen ids in a shuffle join.
+    met = members.select("id").distinct().hint("shuffle_hash")
+    sketch = one.select("id", "sketch").join(met, "id", "left_semi")
+    sketch = scratch.save(sketch, "met_sketches").hint("shuffle_hash")
+    sets = texts.join(met, "id", "left_semi").mapInArrow(_set_batches(shingle), "id long, shingles array<long>")
+    sets = scratch.save(sets.dropDuplicates(["id"]), "sets").hint("shuffle_hash")
+
     links = None
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
@@ -153,11 +160,10 @@ def near_duplicates(
         centres = centres.select("bucket", F.col("id").alias("centre"))
         pairs = members.join(centres, "bucket").where("id <> centre")
         pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        sketch = one.select("id", "sketch")
         pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
         pairs = pairs.select("a", "b", "sketch_a", "sketch_b")
         pairs = scratch.save(pairs.mapInArrow(_alike(percent / 100 - SKETCH_SLACK), "a long, b long"), "pairs")
-        found = scratch.save(_confirmed(pairs, texts, shingle, percent), "links")
+        found = scratch.save(_confirmed(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             break
@@ -173,11 +179,9 @@ def near_duplicates(
     return out.select("id", "n_shingles", component.alias("component"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_set_batches(shingle), "id long, shingles array<long>")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    return both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b")
+    both = both.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
