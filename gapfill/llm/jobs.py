@@ -10,13 +10,37 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfill.llm import bpe, line_rules, minhash, repeats
+from gapfill.llm import bpe, line_rules, minhash, mixing, quality, repeats, sharding, toxicity, vectors
+from gapfill.session import job_dir
 from gapfill.sources.tables import read_table
 
 
+def _part(parts: int) -> Column:
+    """Which of ``parts`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _predicted(docs: DataFrame, held_out: Column) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality; a quarter of the labels is held out."""
+    held_out = _part(4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return _predicted(quality.score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), labels), held_out)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic; a third of the labels is held out."""
+    held_out = _part(3) == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return _predicted(toxicity.score_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), labels), held_out)
+
+
 def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether quality rules keep it.
 
@@ -59,3 +83,31 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return docs.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 24 shards, write them, and list where each one stands."""
+    path = job_dir(spark, "shards")
+    sharding.write_shards(read_table(spark, data_dir, "documents"), path, shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.parquet(path).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.col("shard").cast("int"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of at least 0.93."""
+    found = vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample all documents towards a more even mix of sources, languages and topics."""
+    docs = mixing.with_topics(read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")).drop("text")
+    return mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.8})

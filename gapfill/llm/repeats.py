@@ -36,6 +36,12 @@ def text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes")]
 
 
+def whole_characters(raw: Column) -> Column:
+    """Bytes as text, without characters that a cut has left incomplete."""
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each run of ``width`` values (van Herk and Gil-Werman)."""
     blocks = -(-len(values) // width)
