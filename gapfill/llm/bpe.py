@@ -30,8 +30,8 @@ from gapfill.llm.scratch import Scratch
 from gapfill.llm.textbytes import Hasher, chunks, list_array, utf8
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words in the table that every task receives: about 10 MB.
-FREQUENT = 1 << 19
+#: Words in the table that every task receives: about 5 MB.
+FREQUENT = 1 << 18
 COUNT_BYTES = 32 << 20
 
 

@@ -23,7 +23,7 @@ from gapfill.llm.textbytes import LOWER, Hasher, chunks, spans, utf8
 #: Labelled texts used for fitting, at most. They are chosen by a hash of their id.
 FIT_ROWS = 20_000
 #: Word beginnings in the model, at most; the most frequent ones.
-BEGINNINGS = 1 << 18
+BEGINNINGS = 1 << 17
 #: Bytes of the word beginnings that carry counts; a whole word carries its own.
 STEPS = tuple(range(3, 15))
 PRIOR = 8.0
@@ -131,15 +131,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(evidence), -30, 30)))
 
 
-def _log_odds(counts: list) -> tuple[np.ndarray, np.ndarray]:
+def _log_odds(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Smoothed log-odds of all word beginnings, each from its parent's share of toxic texts."""
-    base = [r for r in counts if r["level"] == len(STEPS)]
-    toxic, clean = (sum(r[k] for r in base) for k in ("toxic", "clean"))
+    if not len(counts):
+        return np.zeros(0, dtype=np.uint64), np.zeros(0)
+    counts = counts.sort_by("level")
+    whole = counts["level"].to_numpy() == len(STEPS)
+    toxic, clean = (int(counts[k].to_numpy()[whole].sum()) for k in ("toxic", "clean"))
     root = (toxic + 0.5) / (toxic + clean + 1)
     share: dict[int, float] = {}
-    for r in sorted(counts, key=lambda r: r["level"]):
-        prior = share.get(r["parent"], root)
-        share[r["key"]] = (r["toxic"] + PRIOR * prior) / (r["toxic"] + r["clean"] + PRIOR)
+    for key, parent, toxic, clean in zip(*(counts[k].to_pylist() for k in ("key", "parent", "toxic", "clean"))):
+        share[key] = (toxic + PRIOR * share.get(parent, root)) / (toxic + clean + PRIOR)
     keys = np.fromiter(share, dtype=np.int64, count=len(share)).view(np.uint64)
     p = np.clip(np.fromiter(share.values(), dtype=np.float64, count=len(share)), 1e-6, 1 - 1e-6)
     order = np.argsort(keys)
@@ -156,21 +158,22 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     counts = labelled.mapInArrow(_count_cast, schema).groupBy("level", "key")
     counts = counts.agg(F.max("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     seen = F.col("toxic") + F.col("clean")
-    counts = counts.where(seen >= 3).orderBy(seen.desc(), "level", "key").limit(BEGINNINGS).toArrow().to_pylist()
-    model = ToxicityModel(*_log_odds(counts)) if counts else ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0))
-    rows = labelled.mapInArrow(_segment_scores(model), "label int, n int, mean double, spread double, scores array<double>").toArrow().to_pylist()
-    labels = np.array([r["label"] for r in rows])
+    counts = counts.where(seen >= 3).orderBy(seen.desc(), "level", "key").limit(BEGINNINGS).toArrow()
+    model = ToxicityModel(*_log_odds(counts))
+    # Only a text's strongest segments can be significant; a few dozen of them tell enough.
+    rows = labelled.mapInArrow(_segment_scores(model), "label int, n int, scores array<double>").toArrow()
+    labels, n = rows["label"].to_numpy(), np.maximum(rows["n"].to_numpy(), 1)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 1) if len(labels) else 0.5
         model.slope, model.intercept = 0.0, float(np.log(share / (1 - share)))
         return model
     # The best segment of a clean text follows an extreme-value law: scale from its spread, level from its mean.
-    best = np.array([max(r["scores"], default=0.0) for r in rows])
-    size = np.log([max(r["n"], 1) for r in rows])
+    scores = [s.as_py() for s in rows["scores"]]
+    best = np.array([max(s, default=0.0) for s in scores])
     clean = labels == 0
     model.scale = float(np.clip(np.pi / np.sqrt(6) / max(best[clean].std(), 1e-3), 0.5, 3))
-    model.level = float((model.scale * best - size)[clean].mean() - 0.5772)
-    evidence = np.array([model.evidence([(0, 0, s) for s in r["scores"]], r["n"])[1] for r in rows])
+    model.level = float((model.scale * best - np.log(n))[clean].mean() - 0.5772)
+    evidence = np.array([model.evidence([(0, 0, x) for x in s], k)[1] for s, k in zip(scores, n)])
     model.slope, model.intercept = _logistic(np.log1p(evidence), labels)
     return model
 
@@ -207,13 +210,9 @@ def _texts(batches, position: int, model: ToxicityModel):
 def _segment_scores(model: ToxicityModel):
     def run(batches):
         for batch, texts in _texts(batches, 0, model):
-            scores = [[s for _, _, s in segments(x)] for x in texts]
-            columns = [[len(x) for x in texts], [float(x.mean()) if len(x) else 0.0 for x in texts], [float(x.std()) if len(x) else 0.0 for x in texts]]
-            kinds = (pa.int32(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(scores, pa.list_(pa.float64()))],
-                ["label", "n", "mean", "spread", "scores"],
-            )
+            scores = [sorted((s for _, _, s in segments(x)), reverse=True)[:50] for x in texts]
+            n = pa.array([len(x) for x in texts], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(1), n, pa.array(scores, pa.list_(pa.float64()))], ["label", "n", "scores"])
 
     return run
 
