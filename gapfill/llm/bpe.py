@@ -32,7 +32,6 @@ from gapfill.llm.textbytes import Hasher, chunks, list_array, utf8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words in the table that every task receives: about 5 MB.
 FREQUENT = 1 << 18
-COUNT_BYTES = 32 << 20
 
 
 def read_ranks(name: str, folder: str | None = None) -> bytes:
@@ -63,15 +62,28 @@ def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byte
 
 
 def _count_words(batches):
-    """Distinct pre-tokens with their counts, merged over about 32 MB of text."""
+    """Distinct pre-tokens with their counts, merged over a few MB of text."""
     for batch in batches:
         data, offsets = utf8(batch.column(0))
-        for _, _, part, ends in chunks(data, offsets, COUNT_BYTES):
+        for _, _, part, ends in chunks(data, offsets):
             starts, stops, _ = pretokens(part, ends)
             _, first, n = np.unique(Hasher(part)(starts, stops), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(_pieces(part, starts[first], stops[first]), pa.binary()), pa.array(n)], ["word", "n"])
 
 
+def _encode_batches(ranks: bytes):
+    """The hash and ids of each word."""
+
+    def run(batches):
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            ends = np.cumsum([0, *map(len, words)])
+            hashes = Hasher(np.frombuffer(b"".join(words), dtype=np.uint8))(ends[:-1], ends[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), list_array(*_encode_words(ranks, words))], ["hash", "ids"])
+
+    return run
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Every distinct pre-token of the corpus (``word``) and its count ``n``."""
     texts = docs.select(F.col(text_col).cast("string"))
@@ -99,14 +111,13 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
     """
     spark = docs.sparkSession
     counts = Scratch(spark, "encode").save(word_counts(docs, text_col).where("n > 1"), "words")
-    table = frequent_words(counts, frequent).select("word").toArrow()["word"].combine_chunks().cast(pa.large_binary())
-    words = table.to_pylist()
-    ids, sizes = _encode_words(ranks, words)
-    ends = np.cumsum([0, *map(len, words)])
-    hashes = np.concatenate([Hasher(np.frombuffer(b"".join(words), dtype=np.uint8))(ends[:-1], ends[1:]), np.full(1, 2**64 - 1, dtype=np.uint64)])
-    order = np.argsort(hashes)
-    at = np.concatenate([np.cumsum(sizes) - sizes, [0]])[order]
-    known = spark.sparkContext.broadcast((hashes[order], at, np.append(sizes, 0)[order], ids))
+    table = frequent_words(counts, frequent).select("word").mapInArrow(_encode_batches(ranks), "hash long, ids array<int>").toArrow()
+    hashes, lists = table["hash"].to_numpy().view(np.uint64), table["ids"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    # The last row stands for no word, so that the table is never empty.
+    hashes, sizes = np.append(hashes, np.uint64(2**64 - 1)), np.append(sizes, 0)
+    order = np.argsort(hashes, kind="stable")
+    known = spark.sparkContext.broadcast((hashes[order], (np.cumsum(sizes) - sizes)[order], sizes[order], lists.flatten().to_numpy()))
 
     docs = docs.drop(ids_col)
     position = docs.columns.index(next(c for c in docs.columns if c.lower() == text_col.lower()))
@@ -118,8 +129,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
             for at, to, part, ends in chunks(data, offsets):
                 starts, stops, n = pretokens(part, ends)
                 h = Hasher(part)(starts, stops)
-                row = np.searchsorted(hashes, h)
-                row[row == len(hashes)] = 0
+                row = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
                 found = (hashes[row] == h) & (sizes[row] > 0)
                 size, source = sizes[row], first[row]
                 rare = np.flatnonzero(~found)
