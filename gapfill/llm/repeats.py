@@ -243,9 +243,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     again = scratch.save(found.join(again.drop("n").hint("shuffle_hash"), "anchor"), "again")
     scratch.drop("anchors")
 
-    open_ = again.where("not settled")
     first = F.min(F.struct(*same_text, "place", "start", "stop"))
-    wanted = open_.groupBy("anchor", "around").agg(F.count("*").alias("n"), first.alias("at"))
+    kinds = scratch.save(again.groupBy("anchor", "around", "settled").agg(F.count("*").alias("n"), first.alias("at")), "kinds")
+    wanted = kinds.where("not settled")
     wanted = wanted.select("at.*", "anchor", "around", "n").groupBy(*same_text)
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "around", "n", "place", "start", "stop")).alias("wanted"))
     around = keyed.join(wanted.hint("shuffle_hash"), same_text).select("text", "wanted")
@@ -253,10 +253,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     around = around.repartition("anchor").sortWithinPartitions("anchor")
     parts = scratch.save(around.mapInArrow(_shared_batches(length), "anchor long, around long, low int, high int"), "parts")
 
-    whole = again.where("settled").select(*same_text, F.col("start").alias("low"), (F.col("stop") + length).alias("high"))
-    some = open_.join(parts, ["anchor", "around"])
-    some = some.select(*same_text, (F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))
-    spans = whole.unionByName(some).distinct().groupBy(*same_text).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("_spans"))
+    # Where all surroundings are equal, everything that the windows cover repeats.
+    low, high = F.col("at.start") - F.col("at.place"), F.col("at.stop") + length - F.col("at.place")
+    parts = parts.unionByName(kinds.where("settled").select("anchor", "around", low.alias("low"), high.alias("high")))
+    spans = again.join(parts, ["anchor", "around"])
+    spans = spans.select(*same_text, (F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))
+    spans = spans.distinct().groupBy(*same_text).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("_spans"))
     spans = scratch.save(spans, "spans")
 
     new = ["kept_bytes", "n_removed", "n_spans"]
