@@ -18,9 +18,15 @@ _PAYLOAD_SCHEMA = "marketCap STRING, sector STRING, shortName STRING"
 
 
 def payload_is_object(payload) -> Column:
-    """True when the text parses as one JSON object (its key list exists)."""
+    """True when the whole text is one JSON object.
+
+    The parser stops after the first object. Text behind it shows once the
+    payload stands inside another object, or inside a list.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.json_object_keys(p).isNotNull()
+    member = F.json_object_keys(F.concat(F.lit('{"a":'), p, F.lit("}")))
+    element = F.json_object_keys(F.concat(F.lit('{"a":['), p, F.lit("]}")))
+    return F.coalesce(F.json_object_keys(p).isNotNull() & (F.size(member) == 1) & element.isNotNull(), F.lit(False))
 
 
 def whole_number(text) -> Column:
@@ -83,7 +89,7 @@ def company_payload_audit(records: DataFrame) -> DataFrame:
     shortName that are absent or JSON null; all three for 'empty' and
     'invalid' records.
     """
-    keys = F.json_object_keys(F.col("payload"))
+    keys = F.when(payload_is_object("payload"), F.json_object_keys(F.col("payload")))
     parsed = F.from_json(F.col("payload"), _PAYLOAD_SCHEMA)
     names = sorted(PAYLOAD_KEYS)
     missing = F.filter(

@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV dialect of reports: doubled quotes inside quoted fields, no trimming,
@@ -104,7 +105,7 @@ def merge_into_partitioned(
     """
     key = list(key)
     if _exists(spark, store):
-        stored = spark.read.parquet(store)
+        stored = spark.read.schema(batch.schema).parquet(store)  # a first load that stopped may have left an empty folder
         touched = batch.select(partition_col).distinct()
         affected = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
         merged = affected.unionByName(batch)
@@ -112,9 +113,9 @@ def merge_into_partitioned(
         merged = batch
     merged.dropDuplicates(key).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(batch.schema).parquet(staging)
         .select(*batch.columns)
-        .repartition(partition_col)
+        .hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

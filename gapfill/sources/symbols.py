@@ -29,9 +29,12 @@ def listed_tickers(equity_list: DataFrame, suffix: str = TICKER_SUFFIX) -> DataF
     listed in several series or rows gives one ticker; series_count is its
     number of distinct non-null series.
 
-    Columns: ticker, symbol, series_count.
+    An empty list is an error: it means a failed download, not an exchange
+    without shares. Columns: ticker, symbol, series_count.
     """
     require_columns(equity_list, "symbol")
+    if equity_list.isEmpty():
+        raise ValueError("the equity list is empty; jobs restricted to listed tickers would return nothing")
     series = F.col("series") if "series" in equity_list.columns else F.lit(None).cast("string")
     return (
         equity_list.select(normalise_symbol("symbol").alias("symbol"), series.alias("series"))

@@ -22,7 +22,7 @@ from gapfill.session import job_dir
 from gapfill.sources import sinks
 from gapfill.sources import tables as T
 from gapfill.sources.symbols import restrict_to_listed
-from gapfill.streaming.common import run_until_caught_up, table_stream, write_batch_partition
+from gapfill.streaming.common import read_store, run_until_caught_up, table_stream, write_batch_partition
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, store: str, key, partition_col: str) -> None:
@@ -30,13 +30,19 @@ def _append_new(spark: SparkSession, rows: DataFrame, store: str, key, partition
     rows = rows.dropDuplicates(list(key))
     if sinks._exists(spark, store):
         touched = rows.select(partition_col).distinct()
-        stored = spark.read.parquet(store).join(touched, partition_col, "left_semi").select(*key)
+        stored = read_store(spark, store, rows.schema).join(touched, partition_col, "left_semi").select(*key)
         rows = rows.join(stored, list(key), "left_anti")
     rows.write.mode("append").partitionBy(partition_col).parquet(store)
 
 
 # Enriched bars --------------------------------------------------------------
 
+ENRICHED_SCHEMA = (
+    "ticker string, bar_ts timestamp_ntz, open double, close double, volume long, "
+    "market_cap long, sector string, company_name string"
+)
+
+
 def start_enriched_bars(spark: SparkSession, bars: DataFrame, listed: DataFrame, company: DataFrame, store: str, checkpoint: str) -> None:
     """Append listed tickers' new bars on the local clock with company attributes."""
 
@@ -59,9 +65,7 @@ def stream_intraday_enriched(spark: SparkSession, data_dir: str, work: str | Non
         spark, table_stream(spark, data_dir, "intraday_bars"), I.listed(spark, data_dir), I.company(spark, data_dir),
         f"{work}/bars", f"{work}/checkpoint",
     )
-    return spark.read.parquet(f"{work}/bars").select(
-        "ticker", "bar_ts", "open", "close", "volume", "market_cap", "sector", "company_name"
-    )
+    return read_store(spark, f"{work}/bars", ENRICHED_SCHEMA)
 
 
 # Gap-fill alerts ------------------------------------------------------------
@@ -87,7 +91,7 @@ def start_gap_fill_alerts(bars: DataFrame, sessions: DataFrame, log: str, checkp
 
 
 def read_alerts(spark: SparkSession, log: str) -> DataFrame:
-    a = spark.read.parquet(log)
+    a = read_store(spark, log, "ticker string, date date, gap_percent double, gap_target double, bar_ts timestamp_ntz, bar_close double")
     return a.groupBy("ticker", "date").agg(
         F.first("gap_percent").alias("gap_percent"),
         F.first("gap_target").alias("gap_target"),
@@ -124,12 +128,12 @@ def start_daily_features(spark: SparkSession, bars: DataFrame, listed: DataFrame
         listed_batch = restrict_to_listed(batch, listed)
         merge_daily_bars(spark, listed_batch, bar_store)
         touched = listed_batch.select(bucket(F.col("ticker")).alias("bucket")).distinct()
-        stored = spark.read.parquet(bar_store).withColumn("bucket", bucket(F.col("ticker")))
+        stored = read_store(spark, bar_store, listed_batch.schema).withColumn("bucket", bucket(F.col("ticker")))
         feats = D.daily_features(stored.join(touched, "bucket", "left_semi")).withColumn("bucket", bucket(F.col("ticker")))
         staging = f"{feat_store}_staging/{batch_id}"
         feats.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         (
-            spark.read.parquet(staging)
+            read_store(spark, staging, feats.schema)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -143,7 +147,8 @@ def stream_daily_features(spark: SparkSession, data_dir: str, work: str | None =
     """Daily features over all history kept current from the daily bar feed."""
     work = work or job_dir(spark, "stream_daily_features")
     start_daily_features(spark, table_stream(spark, data_dir, "daily_bars"), I.listed(spark, data_dir), work, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/features").select(*D.FEATURE_COLUMNS)
+    schema = D.daily_features(T.read_table(spark, data_dir, "daily_bars")).schema
+    return read_store(spark, f"{work}/features", schema).select(*D.FEATURE_COLUMNS)
 
 
 def _alerts_sql() -> str:

@@ -10,22 +10,23 @@ after a failure replaces what it wrote before instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-
-def parquet_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` matching ``name_glob``."""
-    first = spark.read.option("pathGlobFilter", name_glob).parquet(folder)
-    return (
-        spark.readStream.schema(first.schema)
-        .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+from gapfill.sources.sinks import _exists
+from gapfill.sources.tables import read_table, table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One stored table of a data folder read as a stream."""
-    return parquet_stream(spark, data_dir, f"{table}.parquet")
+    """One stored table of a data folder read as a stream, be it a file or a folder of files."""
+    schema = read_table(spark, data_dir, table).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path(data_dir, table))
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has stored so far; no rows if it has written none yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_batch_partition(df: DataFrame, batch_id: int, path: str, extra_partitions=()) -> None:

@@ -1,44 +1,53 @@
 """Streaming jobs over the live trade feed.
 
-Trades arrive up to 20 minutes after their timestamp and re-sent copies up
-to 10 minutes after it. Copies are dropped by Spark's watermark-bounded
-deduplication on trade_id with a delay above that lateness, so no trade is
-ever too late to be kept and the deduplication state stays bounded.
+Trades arrive late, copies are sent again, and a backfill may deliver its
+files in any order. No time limit could tell a late trade from a copy, so each
+micro-batch keeps the trades that earlier ones have not stored, looked up in
+the session dates it touches. No trade is ever dropped for being late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfill.functions.clock import local_bucket_start, local_date, local_time
 from gapfill.operators.trades import trade_order
 from gapfill.session import job_dir
-from gapfill.streaming.common import run_until_caught_up, table_stream, write_batch_partition
+from gapfill.streaming.common import read_store, run_until_caught_up, table_stream, write_batch_partition
 
-# Above the feed's largest lateness (20 minutes) with a margin.
-DEDUP_DELAY = "45 minutes"
+TRADE_SCHEMA = "trade_id long, ticker string, ts timestamp, price double, qty long, session_date date"
 
 
-def distinct_trade_stream(trades: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return trades.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["trade_id"])
+# Ingest ---------------------------------------------------------------------
 
+def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Store each distinct trade once, partitioned by micro-batch and session date.
 
-# Ingest ---------------------------------------------------------------------
+    ``then`` gets the trades that a micro-batch has added. A replayed
+    micro-batch overwrites what it stored and finds the same new trades.
+    """
+    spark = trades.sparkSession
 
-def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str) -> None:
-    """Append each distinct trade once to a table partitioned by session_date."""
-    out = distinct_trade_stream(trades).select(
-        "trade_id", "ticker", "ts", "price", "qty", local_date("ts").alias("session_date")
-    )
-    run_until_caught_up(
-        out.writeStream.format("parquet").outputMode("append").partitionBy("session_date").option("path", store),
-        checkpoint,
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        columns = ["trade_id", "ticker", "ts", "price", "qty"]
+        new = batch.select(*columns).distinct().withColumn("session_date", local_date("ts"))
+        # A batch touches a few dates; as literals they prune the stored partitions.
+        dates = [r.session_date for r in new.select("session_date").distinct().collect()]
+        stored = read_store(spark, store, f"{TRADE_SCHEMA}, batch_id int")
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("session_date").isin(dates)).select("trade_id")
+        write_batch_partition(new.join(earlier, "trade_id", "left_anti"), batch_id, store, ["session_date"])
+        if then:
+            stored = read_store(spark, store, f"{TRADE_SCHEMA}, batch_id int")
+            then(stored.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+
+    run_until_caught_up(trades.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_trade_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("trade_id", "ticker", "ts", "price", "qty", "session_date")
+    return read_store(spark, store, TRADE_SCHEMA)
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -50,6 +59,12 @@ def stream_ingest_trades(spark: SparkSession, data_dir: str, work: str | None =
 
 # 5-minute bars --------------------------------------------------------------
 
+PARTIAL_BAR_SCHEMA = (
+    "ticker string, bar_ts timestamp_ntz, open_key decimal(38,0), open double, high double, low double, "
+    "close_key decimal(38,0), close double, volume long, trades long"
+)
+
+
 def _bar_partials(batch: DataFrame) -> DataFrame:
     """Partial bars of one micro-batch of distinct trades, with the ordering
     keys of their first and last trade so partials can be combined."""
@@ -73,12 +88,12 @@ def start_trade_bars(trades: DataFrame, partials: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(_bar_partials(batch), batch_id, partials)
 
-    run_until_caught_up(distinct_trade_stream(trades).writeStream.foreachBatch(write), checkpoint)
+    start_trade_ingest(trades, f"{partials}_trades", checkpoint, write)
 
 
 def read_trade_bars(spark: SparkSession, partials: str) -> DataFrame:
     """Current bars: the partials of all micro-batches combined per bar."""
-    p = spark.read.parquet(partials)
+    p = read_store(spark, partials, PARTIAL_BAR_SCHEMA)
     return p.groupBy("ticker", "bar_ts").agg(
         F.min_by("open", "open_key").alias("open"),
         F.max("high").alias("high"),
@@ -108,11 +123,11 @@ def start_session_volume(trades: DataFrame, partials: str, checkpoint: str) -> N
         )
         write_batch_partition(part, batch_id, partials)
 
-    run_until_caught_up(distinct_trade_stream(trades).writeStream.foreachBatch(write), checkpoint)
+    start_trade_ingest(trades, f"{partials}_trades", checkpoint, write)
 
 
 def read_session_volume(spark: SparkSession, partials: str) -> DataFrame:
-    p = spark.read.parquet(partials)
+    p = read_store(spark, partials, "ticker string, date date, trades long, volume long, traded_value double, _last timestamp")
     return p.groupBy("ticker", "date").agg(
         F.sum("trades").alias("trades"),
         F.sum("volume").alias("volume"),
