@@ -18,8 +18,11 @@ from gapfill.sources.tables import read_table, table_path
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One stored table of a data folder read as a stream, be it a file or a folder of files."""
-    schema = read_table(spark, data_dir, table).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path(data_dir, table))
+    stream = spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxFilesPerTrigger", 1)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream.parquet(path.toString())
+    return stream.option("pathGlobFilter", path.getName()).parquet(data_dir)  # a stream's source is always a folder
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
