@@ -27,9 +27,10 @@ def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a stream has stored so far; no rows if it has written none yet."""
+    none = spark.createDataFrame([], schema)
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return none
+    return spark.read.schema(none.schema).parquet(path).select(*none.columns)  # without partition columns not asked for
 
 
 def write_batch_partition(df: DataFrame, batch_id: int, path: str, extra_partitions=()) -> None:
