@@ -20,7 +20,7 @@ SYMBOLS = r"[^#*$%&|<>]+"
 POSITION_BITS = 24
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), body)[0]
 
@@ -64,9 +64,9 @@ def repeated_words(words: Column, window: int = 3) -> Column:
                 lambda a: a["n"],
             )
 
-        return _let(F.sort_array(keys), covered)
+        return let(F.sort_array(keys), covered)
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), count)
+    return let(F.transform(words, lambda w: F.xxhash64(w)), count)
 
 
 def word_statistics(text: Column, words: Column) -> dict[str, Column]:
@@ -77,7 +77,7 @@ def word_statistics(text: Column, words: Column) -> dict[str, Column]:
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words),
     }
 

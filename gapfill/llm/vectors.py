@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfill.llm.graph import components
+from gapfill.llm.line_rules import let
 from gapfill.llm.scratch import Scratch
 
 TREES = 12
@@ -34,9 +35,15 @@ def _direction(cell: int, node: int, size: int) -> np.ndarray:
     return np.random.default_rng([cell & (2**64 - 1), node]).standard_normal(size)
 
 
+def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
 def _fit(cell: pa.Table) -> pa.Table:
     """Splits of one cell: the projections between which vectors go to both sides."""
-    points = np.array(cell["vector"].to_pylist(), dtype=np.float64)
+    points = _points(cell["vector"])
     key, rows = cell["cell"][0].as_py(), cell["rows"][0].as_py()
     levels = min(LEVELS, int(np.ceil(np.log2(rows / LEAF_ROWS))))
     low, high = np.full(2**levels, np.inf), np.full(2**levels, np.inf)
@@ -58,7 +65,7 @@ def _route(batches):
         for key in np.unique(cells):
             rows = np.flatnonzero(cells == key)
             part = batch.take(pa.array(rows))
-            points = np.array(part.column(2).to_pylist(), dtype=np.float64)
+            points = _points(part.column(2))
             low, high = (np.array(part.column(k)[0].as_py()) for k in (4, 5))
             own, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
             while node[0] < len(low):
@@ -75,33 +82,49 @@ def _route(batches):
 def _links(least: float):
     def run(leaf: pa.Table) -> pa.Table:
         """Links of the vectors in one leaf, compared in blocks."""
+        leaf = leaf.sort_by("id")
         ids, n = leaf["id"].to_numpy(), leaf["n"].to_numpy()
-        own = leaf["cell"][0].as_py()
-        cells = [set(c) for c in leaf["cells"].to_pylist()]
-        points = np.array(leaf["vector"].to_pylist(), dtype=np.float64)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
-
+        points = _points(leaf["vector"])
+        points = points / np.linalg.norm(points, axis=1, keepdims=True)
+
+        # Which vectors have met before, in a leaf that comes earlier.
+        cells = leaf["cells"].combine_chunks()
+        cell, row = cells.flatten().to_numpy(), np.repeat(np.arange(len(ids)), cells.value_lengths().to_numpy())
+        earlier = cell < leaf["cell"][0].as_py()
+        known, column = np.unique(cell[earlier], return_inverse=True)
+        before = np.zeros((len(ids), len(known)), dtype=np.float32)
+        before[row[earlier], column] = 1
+
+        links, pairs = np.zeros(len(ids), dtype=np.int64), []
         for at in range(0, len(ids), 1024):
-            near = points[at : at + 1024] @ points[at:].T >= least
-            for i, j in np.argwhere(np.triu(near, 1)) + at:
-                if min(cells[i] & cells[j]) == own:
-                    links[i] += n[j]
-                    links[j] += n[i]
-                a, b = top(i), top(j)
-                if a != b:
-                    root[max(a, b, key=lambda k: ids[k])] = min(a, b, key=lambda k: ids[k])
-        linked = np.array([ids[top(i)] for i in range(len(ids))], dtype=np.int64)
-        return pa.table({"id": ids, "links": links, "root": linked})
+            near = points[at : at + 1024] @ points.T >= least
+            near[np.arange(len(near)), at + np.arange(len(near))] = False
+            links[at : at + len(near)] = (near & (before[at : at + 1024] @ before.T == 0)) @ n
+            pairs.append(np.argwhere(near) + [at, 0])
+        one, other = np.concatenate(pairs).T
+        root, last = np.arange(len(ids)), None
+        while last is None or (root != last).any():
+            last = root.copy()
+            np.minimum.at(root, one, last[other])
+            root = root[root]
+        return pa.table({"id": ids, "links": links, "root": ids[root]})
 
     return run
 
 
+def _direction_of(vector: Column) -> Column:
+    """The vector at length 1, to 12 decimals."""
+
+    def divided(values: Column, size: Column) -> Column:
+        return let(size, lambda s: F.transform(values, lambda x: x / s))
+
+    def length(values: Column) -> Column:
+        return F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
+
+    scaled = divided(vector, F.array_max(F.transform(vector, F.abs)))
+    return let(scaled, lambda v: F.transform(divided(v, length(v)), lambda x: F.round(x, 12)))
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = 0.93) -> DataFrame:
     """Each vector's ``id``, ``n_links``, ``component`` and ``kept``.
 
@@ -114,9 +137,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     scratch = Scratch(vectors.sparkSession, "near_vectors")
     vectors = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    good = vectors.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(usable, F.lit(False)))
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & usable
+    vectors = scratch.save(vectors.withColumn("vector", F.when(usable, _direction_of(F.col("vector")))), "directions")
+    good = vectors.where("vector is not null")
 
-    # Copies are one class, so that no leaf fills up with them.
+    # Vectors of one direction are one class, so that no leaf fills up with them.
     classes = scratch.save(good.groupBy("label", "vector").agg(F.min("id").alias("class"), F.count("*").alias("n")), "classes")
     trees = F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda t: F.xxhash64("label", F.size("vector"), t)))
     leaves = scratch.save(classes.select(trees.alias("cell"), F.col("class").alias("id"), "vector", "n"), "leaves")
