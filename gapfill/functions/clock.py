@@ -63,6 +63,13 @@ def local_date(ts, offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> Column:
     return F.to_date(local_time(ts, offset_minutes))
 
 
+def local_midnight(date, offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> Column:
+    """The UTC instant at which a session date starts. For a literal date it
+    folds to a literal, so a comparison with a stored instant reaches Parquet."""
+    days = F.unix_date(_col(date)).cast("long")
+    return F.timestamp_micros(days * F.lit(MICROS_PER_DAY) - F.lit(offset_minutes * MICROS_PER_MINUTE))
+
+
 def local_micros_of_day(ts, offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> Column:
     """Microseconds after local midnight of a UTC instant."""
     return F.pmod(local_micros(ts, offset_minutes), F.lit(MICROS_PER_DAY))

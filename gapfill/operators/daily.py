@@ -26,10 +26,15 @@ def by_ticker(order_col: str = "date") -> Window:
     return Window.partitionBy("ticker").orderBy(order_col)
 
 
+def lookback_dates(as_of: _dt.date = AS_OF, months: int = LOOKBACK_MONTHS) -> tuple[Column, Column]:
+    """The date before the lookback and its last date."""
+    return F.add_months(F.lit(as_of), -months), F.lit(as_of)
+
+
 def lookback(df: DataFrame, as_of: _dt.date = AS_OF, months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Rows with as_of moved back ``months`` calendar months < date <= as_of."""
-    start = F.add_months(F.lit(as_of), -months)
-    return df.where((F.col("date") > start) & (F.col("date") <= F.lit(as_of)))
+    before, last = lookback_dates(as_of, months)
+    return df.where((F.col("date") > before) & (F.col("date") <= last))
 
 
 def rolling_mean_volume(rows: int = ROLLING_ROWS) -> Column:

@@ -7,8 +7,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapfill.config import AS_OF, CUTOFF, GAP_HIGH, GAP_LOW, LOOKBACK_MONTHS, REMAINING
+from gapfill.functions.clock import local_midnight
 from gapfill.operators import daily as D
 from gapfill.operators import outcomes as O
 from gapfill.sources import company as C
@@ -56,6 +58,13 @@ def sessions(
 
 
 def joined_bars(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, remaining: float = REMAINING) -> DataFrame:
-    """Screened sessions with their pre-cutoff bars, NULL closes included."""
-    bars = O.session_bars(T.intraday_bars(spark, data_dir), cutoff)
-    return O.join_session_bars(sessions(spark, data_dir, remaining=remaining), bars)
+    """Screened sessions with their pre-cutoff bars, NULL closes included.
+
+    Only bars of the lookback are read, and only those of screened sessions
+    are deduplicated.
+    """
+    before, last = D.lookback_dates()
+    bars = T.with_nan_as_null(T.read_table(spark, data_dir, "intraday_bars"), T.BAR_PRICE_COLUMNS)
+    bars = bars.where((F.col("ts") >= local_midnight(F.date_add(before, 1))) & (F.col("ts") < local_midnight(F.date_add(last, 1))))
+    joined = O.join_session_bars(sessions(spark, data_dir, remaining=remaining), O.session_bars(bars, cutoff))
+    return joined.dropDuplicates(["ticker", "bar_ts"])

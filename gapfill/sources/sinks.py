@@ -86,38 +86,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def merge_into_partitioned(
-    spark: SparkSession,
-    batch: DataFrame,
-    store: str,
-    key,
-    partition_col: str,
-    staging: str,
-) -> None:
+def merge_into_partitioned(spark: SparkSession, batch: DataFrame, store: str, key, partition_col: str) -> None:
     """Merge ``batch`` into a Parquet table partitioned by ``partition_col``.
 
-    Only the partitions the batch touches are rewritten: their stored rows
-    and the batch rows are combined, one row kept per ``key`` (rows sharing
-    a key are identical), staged under ``staging`` and swapped in with a
-    dynamic partition overwrite. The merge is a pure function of stored rows
-    and batch, so reloading a batch changes nothing and rerunning a load
-    that stopped midway converges to the same table.
+    Rows that share a key are identical, so the merge adds the rows whose key
+    is not stored yet and never touches stored files. A load that stops midway
+    loses nothing; running it again adds what is missing. Only partitions that
+    the batch touches are looked up, and a large one is written by many tasks.
     """
-    key = list(key)
+    new = batch.dropDuplicates(list(key))
     if _exists(spark, store):
         stored = spark.read.schema(batch.schema).parquet(store)  # a first load that stopped may have left an empty folder
         touched = batch.select(partition_col).distinct()
-        affected = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
-        merged = affected.unionByName(batch)
-    else:
-        merged = batch
-    merged.dropDuplicates(key).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.schema(batch.schema).parquet(staging)
-        .select(*batch.columns)
-        .hint("rebalance", F.col(partition_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(store)
-    )
+        known = stored.join(touched, partition_col, "left_semi").select(*key)
+        new = new.join(known, list(key), "left_anti").select(*batch.columns)
+    new.hint("rebalance", F.col(partition_col)).write.mode("append").partitionBy(partition_col).parquet(store)

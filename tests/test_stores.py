@@ -75,6 +75,19 @@ def test_intraday_merge_resumes_without_duplicates(spark, scratch_dir):
     assert got.groupBy("ticker", "ts").count().where("count > 1").count() == 0
 
 
+def test_stopped_load_keeps_stored_rows_and_is_made_good_by_a_rerun(spark, scratch_dir):
+    raw = T.read_table(spark, _small("odd"), "daily_bars")
+    store = os.path.join(scratch_dir, "stopped")
+    os.makedirs(store)  # a first load that stopped before its commit
+    stores.merge_daily_bars(spark, raw.where("date < '2024-09-15'"), store)
+    before = set(glob.glob(os.path.join(store, "*", "*.parquet")))
+    # A second load that stopped while its files were moved in: only some dates are there.
+    stores.merge_daily_bars(spark, raw.where("date between '2024-09-10' and '2024-09-20'"), store)
+    stores.merge_daily_bars(spark, raw, store)
+    assert before <= set(glob.glob(os.path.join(store, "*", "*.parquet")))
+    assert _sorted_rows(stores.read_daily_store(spark, store).fillna(-1.0)) == _sorted_rows(T.clean_daily_bars(raw).fillna(-1.0))
+
+
 def test_company_history_is_independent_of_batching(spark, scratch_dir):
     recs = T.read_table(spark, _small("odd"), "company_records")
     all_at_once = _sorted_rows(stores.company_profile_history_of(recs).fillna("<null>"))
