@@ -8,6 +8,8 @@ pairs grow with the bucket and not with its square. The centres are the
 members that meet the most others over all their buckets: near copies of one
 original agree with it better than with each other. Documents that stay
 unlinked in crowded buckets try the next centres until a round finds no link.
+A link between two documents that are centres of none of their buckets can be
+missed if one of them is linked already.
 
 Every link is confirmed on the full shingle sets. With the default sketch, a
 pair at similarity 0.85 shares no bucket once in two million cases, one at 0.8
