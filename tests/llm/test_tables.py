@@ -120,3 +120,9 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     label = {i: k for i, _, k in rows}
     for i in (0, 1, 350, 351, 900):
         assert got[i].n_links == sum(j != i and label[j] == label[i] and unit[i] @ unit[j] >= 0.93 for j in unit)
+
+
+def test_scaled_copies_of_a_vector_are_one_group(spark):
+    rows = [(k, [3.0 * k, 4.0 * k], "a") for k in range(1, 700)] + [(700, [4.0, -3.0], "a"), (701, [3.0, 4.0], "b"), (702, [0.0, 0.0], "a")]
+    got = {r["id"]: (r["n_links"], r["component"]) for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    assert got == {k: (698, 1) for k in range(1, 700)} | {k: (0, k) for k in (700, 701, 702)}
