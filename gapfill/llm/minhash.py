@@ -6,10 +6,10 @@ al. 2012); empty bins copy a bin chosen by a fixed random probe sequence
 keys. Inside a bucket documents are compared with a few centres only, so the
 pairs grow with the bucket and not with its square. The centres are the
 members that meet the most others over all their buckets: near copies of one
-original agree with it better than with each other. Documents that stay
-unlinked in crowded buckets try the next centres until a round finds no link.
-A link between two documents that are centres of none of their buckets can be
-missed if one of them is linked already.
+original agree with it better than with each other. Most buckets are one
+component after that. In the others, members of different components are
+compared within tasks, in blocks of bounded size, so no link that could join
+two components is lost and only likely links become rows.
 
 Every link is confirmed on the full shingle sets. With the default sketch, a
 pair at similarity 0.85 shares no bucket once in two million cases, one at 0.8
@@ -30,6 +30,11 @@ from gapfill.llm.textbytes import chunks, list_array, mix, shingle_hashes, utf8
 BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
 CENTRES = 4
+#: Members of a bucket in one block; two blocks meet in a task.
+BLOCK = 2000
+#: Smallest hashes of a set that such a comparison looks at. Smaller sets are compared whole;
+#: for larger ones the estimate is too low by more than the slack once in a million cases.
+LOWEST, LOWEST_SLACK = 512, 0.08
 #: Sketches of pairs at the threshold agree less than this share below it once in 100,000 cases.
 SKETCH_SLACK = 0.15
 PROBES = np.random.default_rng(20170603).integers(0, BINS, size=(64 * BINS, BINS))
@@ -114,6 +119,55 @@ def _alike(least: float):
     return run
 
 
+def _across(percent: int):
+    """Pairs from different components that are likely links.
+
+    A pair that meets in several buckets is compared in its first one only.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, band = rows["id"].to_numpy(), rows["band"][0].as_py()
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint16).reshape(-1, BINS)
+        _, part, members = np.unique(rows["component"].to_numpy(), return_inverse=True, return_counts=True)
+        lowest = rows["lowest"].combine_chunks()
+        size = lowest.value_lengths().to_numpy()
+        values, code = np.unique(lowest.flatten().to_numpy().view(np.uint32), return_inverse=True)
+        codes = np.full((len(ids), LOWEST), len(values))
+        codes[np.arange(LOWEST) < size[:, None]] = code
+        partial = rows["n_shingles"].to_numpy() > LOWEST
+        cut = np.where(partial, codes[:, -1], len(values) - 1)
+        known = np.zeros(len(values) + 1, dtype=bool)
+        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        # Every such pair has an end outside the largest component.
+        for i in np.flatnonzero(part != members.argmax()):
+            equal = sketch == sketch[i]
+            near = np.flatnonzero((np.count_nonzero(equal, axis=1) >= (percent / 100 - SKETCH_SLACK) * BINS) & (part != part[i]))
+            near = near[equal[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
+            # Both sets are complete up to the smaller of their cuts.
+            top = np.minimum(cut[near], cut[i])
+            known[codes[i, : size[i]]] = True
+            below = codes[near] <= top[:, None]
+            shared = np.count_nonzero(known[codes[near]] & below, axis=1)
+            known[codes[i, : size[i]]] = False
+            union = np.count_nonzero(below, axis=1) + np.searchsorted(codes[i], top, side="right") - shared
+            slack = np.where(partial[near] | partial[i], 100 * LOWEST_SLACK, 0)
+            other = ids[near[100 * shared >= (percent - slack) * union]]
+            pairs.append(np.stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])]))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of each bucket out so that any two of them meet in a group of at most about two blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.where((blocks == 1) | (F.col("own") != F.col("other")))
+    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -141,7 +195,7 @@ def near_duplicates(
     classes = scratch.save(known.groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("n")), "classes")
     one = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
-    members = scratch.save(one.select("id", F.explode("bands").alias("bucket")), "members")
+    members = scratch.save(one.select("id", F.posexplode("bands").alias("band", "bucket")), "members")
     crowded = scratch.save(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowded")
     members = scratch.save(members.join(crowded, "bucket"), "met")
     rank = members.groupBy("id").agg(F.sum("n").alias("met"))
@@ -155,26 +209,31 @@ def near_duplicates(
     sets = texts.join(met, "id", "left_semi").mapInArrow(_set_batches(shingle), "id long, shingles array<long>")
     sets = scratch.save(sets.dropDuplicates(["id"]), "sets").hint("shuffle_hash")
 
-    links = None
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
-        centres = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= CENTRES)
-        centres = centres.select("bucket", F.col("id").alias("centre"))
-        pairs = members.join(centres, "bucket").where("id <> centre")
-        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-        pairs = pairs.select("a", "b", "sketch_a", "sketch_b")
-        pairs = scratch.save(pairs.mapInArrow(_alike(percent / 100 - SKETCH_SLACK), "a long, b long"), "pairs")
-        found = scratch.save(_confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            break
-        # Members without a link may still have one among themselves where the bucket had more than its centres.
-        done = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        rest = members.where(F.col("n") > CENTRES + 1).join(done, "id", "left_anti")
-        members = scratch.save(rest.join(centres.toDF("bucket", "id"), ["bucket", "id"], "left_anti"), "rest")
+    order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
+    centres = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= CENTRES)
+    centres = scratch.save(centres.select("bucket", F.col("id").alias("centre")), "centres")
+    pairs = members.join(centres, "bucket").where("id <> centre")
+    pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+    pairs = pairs.select("a", "b", "sketch_a", "sketch_b")
+    pairs = scratch.save(pairs.mapInArrow(_alike(percent / 100 - SKETCH_SLACK), "a long, b long"), "pairs")
+    joined = components(_confirmed(pairs, sets, percent), scratch)
+
+    # Only links between members that are no centres are left, and only those between components matter.
+    rest = members.where(F.col("n") > CENTRES + 1).select("bucket", "band", "id", "n")
+    rest = rest.join(centres.toDF("bucket", "id"), ["bucket", "id"], "left_anti").join(joined, "id", "left")
+    rest = scratch.save(rest.withColumn("component", F.coalesce("component", "id")), "rest")
+    mixed = rest.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    rest = rest.join(mixed.select("bucket"), "bucket")
+    lowest = F.transform(F.slice("shingles", 1, LOWEST), lambda x: F.shiftright(x, 32).cast("int"))
+    lowest = sets.join(rest.select("id").distinct(), "id", "left_semi").select("id", F.size("shingles").alias("n_shingles"), lowest.alias("lowest"))
+    rest = _in_blocks(rest.join(lowest, "id").join(sketch, "id"))
+    pairs = rest.groupBy("bucket", "low", "high").applyInArrow(_across(percent), "a long, b long").distinct()
+    bridges = scratch.save(_confirmed(scratch.save(pairs, "pairs"), sets, percent), "bridges")
+    if not bridges.isEmpty():
+        joined = components(joined.toDF("a", "b").unionByName(bridges), scratch)
+    joined = joined.withColumnRenamed("id", "class")
 
-    joined = components(links, scratch).withColumnRenamed("id", "class")
     classes = classes.join(joined, "class", "left").select(*same, F.coalesce("component", "class").alias("component"))
     out = sketched.select("id", *same).join(classes, same, "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
