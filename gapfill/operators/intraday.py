@@ -160,3 +160,23 @@ def reconcile_daily(daily: DataFrame, bars: DataFrame) -> DataFrame:
     )
     return flagged.where(F.col("open_diff") | F.col("close_diff") | F.col("high_diff") | F.col("low_diff"))
 
+
+def volume_so_far(bars: DataFrame) -> DataFrame:
+    """Each bar's session volume so far and what the ticker's earlier sessions had traded by that time.
+
+    Every session of a ticker gets a row for every time of day at which the
+    ticker ever has a bar, so a session without a bar there still counts. That
+    grid has sessions x times rows, about as many as there are bars, where
+    pairing sessions would grow with their square.
+    """
+    local = with_local_clock(bars).select("ticker", "date", "tod", "bar_ts", "volume")
+    grid = local.select("ticker", "date").distinct().join(local.select("ticker", "tod").distinct(), "ticker")
+    grid = grid.join(local, ["ticker", "date", "tod"], "left")
+    by_now = Window.partitionBy("ticker", "date").orderBy("tod").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = grid.withColumn("volume_so_far", F.coalesce(F.sum("volume").over(by_now), F.lit(0)))
+    earlier = Window.partitionBy("ticker", "tod").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    grid = grid.withColumns({"earlier_sessions": F.count("*").over(earlier), "usual_volume": F.avg("volume_so_far").over(earlier)})
+    relative = F.when(F.col("usual_volume") != 0, F.col("volume_so_far") / F.col("usual_volume"))
+    return grid.where("bar_ts is not null").select(
+        "ticker", "bar_ts", "volume_so_far", "earlier_sessions", "usual_volume", relative.alias("relative_volume")
+    )

@@ -53,6 +53,11 @@ def bars_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.bars_per_ticker(I.joined_bars(spark, data_dir))
 
 
+def gap_fill_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of each screened session by 32-bit label, to audit the compatibility report."""
+    return O.stepwise_label_counts(I.joined_bars(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Row counts at each stage of the report: daily, screened, bars, joined."""
     from gapfill.sources import tables as T
@@ -125,6 +130,12 @@ FROM joined WHERE ticker = 'QZ1HIT.NS' AND date = DATE '2024-12-27'"""
 BARS_PER_TICKER_SQL = f"""WITH {sql.REPORT_BASE}
 SELECT ticker, count(DISTINCT date) AS sessions, count(*) AS bars FROM joined GROUP BY ticker"""
 
+# Bars per session and 32-bit label.
+GAP_FILL_LABEL_COUNTS_SQL = f"""WITH {sql.REPORT_BASE}
+SELECT ticker, date, CASE WHEN CAST(CAST(bar_close AS FLOAT) AS DOUBLE) > gap_target THEN 'win' ELSE 'lose' END AS outcome,
+       count(*) AS count
+FROM joined GROUP BY ALL"""
+
 # Row counts of the report's stages.
 STAGE_COUNTS_SQL = f"""WITH {sql.REPORT_BASE}
 SELECT 'daily' AS stage, count(*) AS rows FROM features

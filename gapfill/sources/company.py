@@ -82,6 +82,21 @@ def company_attributes(records: DataFrame) -> DataFrame:
     return company_profile_latest(records).select("ticker", "market_cap", "sector", "company_name")
 
 
+def company_as_of(sessions: DataFrame, records: DataFrame, at: Column) -> DataFrame:
+    """Each (ticker, date) with its ticker's latest valid record fetched no later than ``at``.
+
+    Sessions and records of a ticker are put in one order of time, and each
+    session takes the last record before it. One without a record keeps NULLs.
+    """
+    names = ["fetch_id", "fetched_at", "market_cap", "sector", "company_name"]
+    known = parse_company_records(records).where("valid and fetched_at is not null")
+    known = known.select("ticker", F.col("fetched_at").alias("_at"), F.struct(*names).alias("_record"))
+    line = sessions.select("ticker", "date", at.alias("_at")).unionByName(known, allowMissingColumns=True)
+    order = Window.partitionBy("ticker").orderBy("_at", F.col("date").isNotNull(), "_record.fetch_id")
+    latest = F.last("_record", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return line.withColumn("_record", latest).where("date is not null").select("ticker", "date", *(f"_record.{c}" for c in names))
+
+
 def company_payload_audit(records: DataFrame) -> DataFrame:
     """Classify each record: 'invalid', 'empty', 'partial' or 'complete'.
 

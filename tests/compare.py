@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("equity_list", "daily_bars", "intraday_bars", "trades", "company_records", "csv_lines")
+TABLES = ("equity_list", "daily_bars", "intraday_bars", "intraday_archive", "trades", "company_records", "csv_lines")
 
 
 def duck(data_dir: str, statement: str) -> pd.DataFrame:
