@@ -32,6 +32,8 @@ from gapfill.llm.textbytes import Hasher, chunks, list_array, utf8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words in the table that every task receives: about 5 MB.
 FREQUENT = 1 << 18
+#: Bytes of text that a task works on at once; the arrays over them take some fifty times as much.
+PIECE_BYTES = 1 << 20
 
 
 def read_ranks(name: str, folder: str | None = None) -> bytes:
@@ -62,10 +64,10 @@ def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byte
 
 
 def _count_words(batches):
-    """Distinct pre-tokens with their counts, merged over a few MB of text."""
+    """Distinct pre-tokens with their counts, merged over about a MB of text."""
     for batch in batches:
         data, offsets = utf8(batch.column(0))
-        for _, _, part, ends in chunks(data, offsets):
+        for _, _, part, ends in chunks(data, offsets, PIECE_BYTES):
             starts, stops, _ = pretokens(part, ends)
             _, first, n = np.unique(Hasher(part)(starts, stops), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(_pieces(part, starts[first], stops[first]), pa.binary()), pa.array(n)], ["word", "n"])
@@ -126,7 +128,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
         hashes, first, sizes, ids = known.value
         for batch in batches:
             data, offsets = utf8(batch.column(position))
-            for at, to, part, ends in chunks(data, offsets):
+            for at, to, part, ends in chunks(data, offsets, PIECE_BYTES):
                 starts, stops, n = pretokens(part, ends)
                 h = Hasher(part)(starts, stops)
                 row = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
