@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfill.llm import bpe, line_rules, minhash, mixing, quality, repeats, sharding, toxicity, vectors
+from gapfill.llm.scratch import Scratch
 from gapfill.session import job_dir
 from gapfill.sources.tables import read_table
 
@@ -73,7 +74,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Every document as byte-level BPE tokens and back, as digests of both."""
     ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    # Written in between, so that encoding and decoding do not hold their tables in memory at once.
+    ids = Scratch(spark, "encoded_documents").save(bpe.encode(docs, ranks).drop("text"), "ids")
+    tokens = bpe.decode(ids, ranks)
     digests = tokens.mapInArrow(_digest_ids, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
     return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
