@@ -161,8 +161,8 @@ def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str
         first = np.cumsum(lengths) - lengths
         flat = np.frombuffer(b"".join(token for _, token in vocabulary), dtype=np.uint8)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
                 lists = part.column(position)
                 ids = lists.flatten().to_numpy(zero_copy_only=False)
                 size = lengths[ids]
