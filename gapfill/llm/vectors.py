@@ -7,8 +7,10 @@ pairs that one tree has parted. Splits are fitted on a sample of each oversized
 cell, inside tasks, and every vector is routed through them; the loop goes as
 deep as the data needs.
 
-Leaves return link counts and one edge per linked vector, never all pairs. A
-pair that meets in several leaves is counted in the first of them only.
+Leaves only find which vectors belong together: they return one edge per linked
+vector, never all pairs. A group larger than a leaf is split at random, so its
+links are not counted there. All members of a component are compared with each
+other afterwards, in blocks of bounded size, and return link counts only.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from gapfill.llm.scratch import Scratch
 
 TREES = 12
 LEAF_ROWS = 512
+#: A large component is compared in up to so many blocks of about a leaf's size; beyond that the blocks grow, up to a limit.
+BLOCKS, BLOCK_ROWS = 32, 4096
 #: Rows of an oversized cell that its splits are fitted on, about.
 FIT_ROWS = 2_000
 LEVELS = 6
@@ -79,39 +83,62 @@ def _route(batches):
             yield pa.RecordBatch.from_arrays([pa.array(leaf), *out.columns[1:4]], ["cell", "id", "vector", "n"])
 
 
-def _links(least: float):
+def _units(column: pa.ChunkedArray) -> np.ndarray:
+    points = _points(column)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _roots(least: float):
     def run(leaf: pa.Table) -> pa.Table:
-        """Links of the vectors in one leaf, compared in blocks."""
+        """The smallest id that each vector of one leaf reaches over links there."""
         leaf = leaf.sort_by("id")
-        ids, n = leaf["id"].to_numpy(), leaf["n"].to_numpy()
-        points = _points(leaf["vector"])
-        points = points / np.linalg.norm(points, axis=1, keepdims=True)
-
-        # Which vectors have met before, in a leaf that comes earlier.
-        cells = leaf["cells"].combine_chunks()
-        cell, row = cells.flatten().to_numpy(), np.repeat(np.arange(len(ids)), cells.value_lengths().to_numpy())
-        earlier = cell < leaf["cell"][0].as_py()
-        known, column = np.unique(cell[earlier], return_inverse=True)
-        before = np.zeros((len(ids), len(known)), dtype=np.float32)
-        before[row[earlier], column] = 1
-
-        links, pairs = np.zeros(len(ids), dtype=np.int64), []
+        ids, points, pairs = leaf["id"].to_numpy(), _units(leaf["vector"]), []
         for at in range(0, len(ids), 1024):
-            near = points[at : at + 1024] @ points.T >= least
-            near[np.arange(len(near)), at + np.arange(len(near))] = False
-            links[at : at + len(near)] = (near & (before[at : at + 1024] @ before.T == 0)) @ n
-            pairs.append(np.argwhere(near) + [at, 0])
+            pairs.append(np.argwhere(points[at : at + 1024] @ points.T >= least) + [at, 0])
         one, other = np.concatenate(pairs).T
         root, last = np.arange(len(ids)), None
         while last is None or (root != last).any():
             last = root.copy()
             np.minimum.at(root, one, last[other])
             root = root[root]
-        return pa.table({"id": ids, "links": links, "root": ids[root]})
+        return pa.table({"id": ids, "root": ids[root]})
+
+    return run
+
+
+def _links(least: float):
+    def run(rows: pa.Table) -> pa.Table:
+        """Links within components: those inside one block, or those between two."""
+        ids, n, component, own = (rows[k].to_numpy() for k in ("id", "n", "component", "own"))
+        points, links = _units(rows["vector"]), np.zeros(len(ids), dtype=np.int64)
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        one, other = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        for at in range(0, len(one), 512):
+            part = one[at : at + 512]
+            near = (points[part] @ points[other].T >= least) & (component[part][:, None] == component[other])
+            if low == high:
+                near &= part[:, None] != other
+            else:
+                links[other] += n[part] @ near
+            links[part] += near @ n[other]
+        return pa.table({"id": ids, "links": links})
 
     return run
 
 
+def _count_links(members: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``links`` of all ``members`` (id, vector, n, component), each compared with its whole component."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("rows")).where(F.col("rows") > LEAF_ROWS)
+    blocks = F.greatest(F.least(F.ceil(F.col("rows") / LEAF_ROWS), F.lit(BLOCKS)), F.ceil(F.col("rows") / BLOCK_ROWS))
+    dealt = members.join(F.broadcast(sizes), "component", "left").withColumn("blocks", F.coalesce(blocks, F.lit(1)).cast("int"))
+    # Small components share tasks.
+    tasks = members.count() // LEAF_ROWS + 1
+    dealt = dealt.withColumn("task", F.when(F.col("rows").isNull(), F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("id", "vector", "n", "component", "own", "task", F.size("vector").alias("size"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return dealt.groupBy("task", "size", "low", "high").applyInArrow(_links(least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
 def _direction_of(vector: Column) -> Column:
     """The vector at length 1, to 12 decimals."""
 
@@ -160,11 +187,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         moved = moved.mapInArrow(_route, "cell long, id long, vector array<double>, n long")
         leaves = scratch.save(leaves.join(splits, "cell", "left_anti").unionByName(moved), "leaves")
 
-    cells = leaves.groupBy("id").agg(F.collect_list("cell").alias("cells"))
-    found = leaves.join(cells, "id").groupBy("cell").applyInArrow(_links(least), "id long, links long, root long")
-    found = scratch.save(found, "found")
-    joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch)
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    found = scratch.save(leaves.groupBy("cell").applyInArrow(_roots(least), "id long, root long").where("id <> root"), "found")
+    joined = scratch.save(components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch), "components")
+    members = scratch.save(classes.withColumnRenamed("class", "id").join(joined, "id").select("id", "vector", "n", "component"), "members")
+    links = _count_links(members, least)
     classes = classes.join(links.withColumnRenamed("id", "class"), "class", "left").join(joined.withColumnRenamed("id", "class"), "class", "left")
     classes = classes.select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "class").alias("component"))
     out = vectors.join(classes, ["label", "vector"], "left")

@@ -122,6 +122,18 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
         assert got[i].n_links == sum(j != i and label[j] == label[i] and unit[i] @ unit[j] >= 0.93 for j in unit)
 
 
+def test_links_of_a_group_larger_than_a_leaf_are_all_counted(spark, monkeypatch):
+    # Made-up vectors: one large group of near copies among small ones.
+    rng = np.random.default_rng(8)
+    points = np.repeat(rng.standard_normal((41, 16)), [1500] + 40 * [5], axis=0)
+    points += 0.22 * rng.standard_normal(points.shape)
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 64)
+    rows = [(i, p.tolist(), "a") for i, p in enumerate(points)]
+    got = {r.id: r.n_links for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [got[i] for i in range(len(rows))] == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
 def test_scaled_copies_of_a_vector_are_one_group(spark):
     rows = [(k, [3.0 * k, 4.0 * k], "a") for k in range(1, 700)] + [(700, [4.0, -3.0], "a"), (701, [3.0, 4.0], "b"), (702, [0.0, 0.0], "a")]
     got = {r["id"]: (r["n_links"], r["component"]) for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
