@@ -10,6 +10,8 @@ describes all neighbouring windows with one anchor. Anchors that occur once
 are dropped after one count. If all texts around an anchor are equal, it is
 settled by that count too. The remaining surroundings are fetched once each
 and meet in one task per anchor, where a suffix array finds what they share.
+Anchors with more surroundings than a task should hold, as at the edge of a
+passage that many texts quote, have all their windows counted by hash instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ ANCHOR = 50
 PLACE_BITS = 28
 #: More surroundings than this are first divided by what they must share.
 TOGETHER = 32
+#: Surroundings of one anchor that one task compares, at most.
+IN_TASK = 4096
 
 
 def text_key(text: Column) -> list[Column]:
@@ -198,6 +202,37 @@ def _shared_batches(length: int):
     return run
 
 
+def _window_batches(length: int):
+    """Every window of the surroundings: how far it starts before the anchor, and its hash."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                raw = part.column(4).to_pylist()
+                sizes = np.array([len(x) for x in raw])
+                n = sizes - length + 1
+                row = np.repeat(np.arange(len(raw)), n)
+                skip = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+                start = (np.cumsum(sizes) - sizes)[row] + skip
+                window = Hasher(np.frombuffer(b"".join(raw), dtype=np.uint8))(start, start + length)
+                before = (part.column(3).to_numpy()[row] - skip).astype(np.int32)
+                columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(before), pa.array(window.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "around", "before", "window"])
+
+    return run
+
+
+def _counted_parts(around: DataFrame, length: int) -> DataFrame:
+    """Shared parts like those of ``_shared_batches``, for any number of surroundings of one anchor."""
+    windows = around.mapInArrow(_window_batches(length), "anchor long, around long, before int, window long")
+    same = ["anchor", "before", "window"]
+    again = windows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same)
+    found = windows.join(again.hint("shuffle_hash"), same, "left_semi").select("anchor", "around", (-F.col("before")).alias("low"), (length - F.col("before")).alias("high"))
+    whole = around.where("n > 1").select("anchor", "around", (-F.col("lead")).alias("low"), (F.length("bytes") - F.col("lead")).alias("high"))
+    return found.unionByName(whole).groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def _part_rows(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (("anchor", pa.int64()), ("around", pa.int64()), ("low", pa.int32()), ("high", pa.int32()))
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, (_, t) in enumerate(kinds)], [name for name, _ in kinds])
@@ -250,8 +285,16 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "around", "n", "place", "start", "stop")).alias("wanted"))
     around = keyed.join(wanted.hint("shuffle_hash"), same_text).select("text", "wanted")
     around = around.mapInArrow(_around_batches(length), "anchor long, around long, n long, lead int, bytes binary")
+    crowded = kinds.where("not settled").groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > IN_TASK).select("anchor")
+    crowded, counted = scratch.save(crowded, "crowded"), None
+    if not crowded.isEmpty():
+        around = scratch.save(around, "around")
+        counted = scratch.save(_counted_parts(around.join(F.broadcast(crowded), "anchor", "left_semi"), length), "counted")
+        around = around.join(F.broadcast(crowded), "anchor", "left_anti")
     around = around.repartition("anchor").sortWithinPartitions("anchor")
     parts = scratch.save(around.mapInArrow(_shared_batches(length), "anchor long, around long, low int, high int"), "parts")
+    if counted is not None:
+        parts = parts.unionByName(counted)
 
     # Where all surroundings are equal, everything that the windows cover repeats.
     low, high = F.col("at.start") - F.col("at.place"), F.col("at.stop") + length - F.col("at.place")
