@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfill.llm import bpe, line_rules, minhash, mixing, quality, repeats, sharding, toxicity, vectors
+from gapfill.llm import bpe, line_rules, manifest, minhash, mixing, neighbours, phrases, quality, repeats, sharding, toxicity, vectors
 from gapfill.llm.scratch import Scratch
 from gapfill.session import job_dir
 from gapfill.sources.tables import read_table
@@ -114,3 +114,36 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample all documents towards a more even mix of sources, languages and topics."""
     docs = mixing.with_topics(read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")).drop("text")
     return mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.8})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle manifest by language, tried on documents of which a seventh is altered."""
+    docs = read_table(spark, data_dir, "documents")
+    altered = F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, 1)
+    leaf = manifest.digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")))
+    found = manifest.digest(*(F.col(c) for c in ("doc_id", "source", "lang")), altered, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(altered.isNotNull(), found).otherwise(leaf).alias("found"))
+    proofs = manifest.with_folded(manifest.with_proofs(leaves, "lang", ["doc_id"]), "found")
+
+    def text(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return proofs.select(
+        "doc_id",
+        *(text(c).alias(c) for c in ("leaf", "subroot", "root")),
+        F.sha2(text("witness"), 256).alias("proof_sha256"),
+        text("folded_root").alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
