@@ -149,10 +149,8 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
     return docs.mapInArrow(run, StructType([*docs.schema, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
-def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
-    """``tokens`` with the bytes that each row's ids stand for; none for null ids."""
-    tokens = tokens.drop(bytes_col)
-    position = tokens.columns.index(ids_col)
+def decoder(ranks: bytes, position: int, bytes_col: str = "decoded"):
+    """A function that adds the bytes for the ids in column ``position`` to Arrow batches, a few rows at a time."""
 
     def run(batches):
         vocabulary = sorted((rank, token) for token, rank in token_bytes(ranks).items())
@@ -173,4 +171,11 @@ def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str
                 column = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw)])
                 yield pa.RecordBatch.from_arrays([*part.columns, column.cast(pa.binary())], [*part.schema.names, bytes_col])
 
+    return run
+
+
+def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
+    """``tokens`` with the bytes that each row's ids stand for; none for null ids."""
+    tokens = tokens.drop(bytes_col)
+    run = decoder(ranks, tokens.columns.index(ids_col), bytes_col)
     return tokens.mapInArrow(run, StructType([*tokens.schema, StructField(bytes_col, BinaryType())]))

@@ -61,13 +61,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
 
 
-def _digest_ids(batches):
-    for batch in batches:
-        raw = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch.column(1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), pa.array(raw), batch.column(2)],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded"],
-        )
+def _token_digests(ranks: bytes):
+    """Decode each document's ids (column 1) and keep digests of both; in one step, so that a task needs one Python process."""
+
+    def run(batches):
+        for batch in bpe.decoder(ranks, 1)(batches):
+            ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in batch.column(1)]
+            decoded = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)]
+            columns = [batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), pa.array(ids), pa.array(decoded)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -75,10 +79,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     # Written in between, so that encoding and decoding do not hold their tables in memory at once.
-    ids = Scratch(spark, "encoded_documents").save(bpe.encode(docs, ranks).drop("text"), "ids")
-    tokens = bpe.decode(ids, ranks)
-    digests = tokens.mapInArrow(_digest_ids, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = Scratch(spark, "encoded_documents").save(bpe.encode(docs, ranks).select("doc_id", "ids"), "ids")
+    return ids.mapInArrow(_token_digests(ranks), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

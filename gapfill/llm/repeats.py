@@ -28,6 +28,8 @@ from gapfill.llm.textbytes import Hasher, chunks, utf8
 
 ANCHOR = 50
 PLACE_BITS = 28
+#: Bytes of text in which a task looks for anchors at once; the arrays over them take some eighty times as much.
+PIECE_BYTES = 1 << 20
 #: More surroundings than this are first divided by what they must share.
 TOGETHER = 32
 #: Surroundings of one anchor that one task compares, at most.
@@ -79,19 +81,24 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text[start], place, start, stop, keys[place], around
 
 
-def _anchor_batches(length: int):
+def _anchor_batches(length: int, piece_bytes: int):
+    """Anchors of all texts. A text longer than a piece is read in parts that share the bytes of one window."""
+
     def run(batches):
         for batch in batches:
             data, offsets = utf8(batch.column(2))
-            for at, _, part, ends in chunks(data, offsets):
-                text, place, start, stop, key, around = anchors(part, ends, length)
-                row, base = pa.array(text + at), ends[text]
-                places = [pa.array((x - base).astype(np.int32)) for x in (place, start, stop)]
-                hashes = [pa.array(x.view(np.int64)) for x in (key, around)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), *places, *hashes],
-                    ["text_hash", "text_bytes", "place", "start", "stop", "anchor", "around"],
-                )
+            for at, _, part, ends in chunks(data, offsets, piece_bytes):
+                long = len(ends) == 2
+                for skip in range(0, len(part), piece_bytes) if long else [0]:
+                    piece = part[skip : skip + piece_bytes + length - 1] if long else part
+                    text, place, start, stop, key, around = anchors(piece, np.array([0, len(piece)]) if long else ends, length)
+                    row, base = pa.array(text + at), ends[text] - skip
+                    places = [pa.array((x - base).astype(np.int32)) for x in (place, start, stop)]
+                    hashes = [pa.array(x.view(np.int64)) for x in (key, around)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), batch.column(1).take(row), *places, *hashes],
+                        ["text_hash", "text_bytes", "place", "start", "stop", "anchor", "around"],
+                    )
 
     return run
 
@@ -261,7 +268,7 @@ def _cut_batches(text_at: int, spans_at: int, names: list[str]):
     return run
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with ``kept_bytes``, ``n_removed`` and ``n_spans`` (runs removed).
 
     Null and empty texts keep no bytes. Existing columns stay; ones named like
@@ -273,7 +280,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     keyed = docs.select(*text_key(text), text.alias("text"))
 
     schema = "text_hash long, text_bytes int, place int, start int, stop int, anchor long, around long"
-    found = scratch.save(keyed.where(F.col("text_bytes") >= length).mapInArrow(_anchor_batches(length), schema), "anchors")
+    found = scratch.save(keyed.where(F.col("text_bytes") >= length).mapInArrow(_anchor_batches(length, piece_bytes), schema), "anchors")
     again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("settled")).where("n > 1")
     again = scratch.save(found.join(again.drop("n").hint("shuffle_hash"), "anchor"), "again")
     scratch.drop("anchors")
