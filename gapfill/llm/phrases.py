@@ -31,8 +31,8 @@ SLOT_BITS, RANGE_BITS = 26, 20
 COMMON = 100_000
 #: Suffixes that one task sorts, about.
 TASK_ROWS = 1_000_000
-#: Bytes of text that a task works on at once, and slots that it holds before it hands them on.
-PIECE_BYTES, HELD_SLOTS = 2 << 20, 4_000_000
+#: Bytes of text that a task works on at once, and the slots and suffixes that it merges before it hands them on.
+PIECE_BYTES, HELD_SLOTS, HELD_ROWS = 2 << 20, 4_000_000, 600_000
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -111,13 +111,22 @@ def _has(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
 
 
-def _merged(rows: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each set of equal rows, and the size of the set."""
+def _merged(rows: np.ndarray, whole: np.ndarray, n: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One of each set of equal rows, with the sum of their counts."""
     key = mix(whole.astype(np.uint64) + np.uint64(1))
     for column in rows.T:
         key = mix(key + column)
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    return first, n
+    _, first, back = np.unique(key, return_index=True, return_inverse=True)
+    return rows[first], whole[first], np.bincount(back, weights=n, minlength=len(first)).astype(np.int64), text[first]
+
+
+def _suffix_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Merged suffixes in order, as neighbours with equal beginnings take little room in a shuffle."""
+    rows, whole, n, text = _merged(*(np.concatenate(x) for x in zip(*held)))
+    order = np.lexsort(rows.T[::-1])
+    rows = rows[order]
+    codes = list_array(rows[rows != _END].view(np.int64), (rows != _END).sum(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(whole[order], pa.int32()), pa.array(n[order]), codes, pa.array(text[order], pa.string())], ["whole", "n", "codes", "word"])
 
 
 def _suffix_batches(bits, longest: int):
@@ -130,8 +139,9 @@ def _suffix_batches(bits, longest: int):
 
     def run(batches):
         frequent, common = (np.frombuffer(b, dtype=np.uint8) for b in bits.value)
+        held: list[tuple[np.ndarray, ...]] = []
         for data, starts, ends, code, lang, follows in _texts(batches):
-            m = len(code)
+            m, word_hash = len(code), mix(lang ^ code)
             word, pair = _slots(lang, code, follows)
             known = _has(frequent, word)
             alive = follows & known
@@ -152,25 +162,22 @@ def _suffix_batches(bits, longest: int):
                 cut[:, size + 1 :] = _END
                 parts.append(cut)
                 wholes.append(np.full(len(cut), size))
+            rows, whole = np.concatenate(parts), np.concatenate(wholes)
+            held.append(_merged(rows, whole, np.ones(len(rows)), np.full(len(rows), None, dtype=object)))
+
             single = np.flatnonzero(known)
-            ones = np.full((len(single), longest + 1), _END)
-            ones[:, 0], ones[:, 1] = lang[single], code[single]
-            # Words come first, so that a merged row's number leads to its text.
-            rows, whole = np.concatenate([ones, *parts]), np.concatenate([np.ones(len(single), dtype=int), *wholes])
-            first, n = _merged(rows, whole)
+            _, first, n = np.unique(word_hash[single], return_index=True, return_counts=True)
+            single, raw = single[first], data.tobytes()
+            text = [raw[a:b].decode() for a, b in zip(starts[single].tolist(), ends[single].tolist())]
             langs, words = np.unique(lang, return_counts=True)
-            every = np.full((len(langs), longest + 1), _END)
-            every[:, 0] = langs
-            rows, whole, n = np.concatenate([rows[first], every]), np.append(whole[first], np.zeros(len(langs), dtype=int)), np.append(n, words)
-            raw, at = data.tobytes(), single[first[whole[: len(first)] == 1]]
-            text = np.full(len(rows), None, dtype=object)
-            text[whole == 1] = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            route = mix(rows[:, 0] + np.uint64(1))
-            for k in range(1, longest + 1):
-                route = np.where(whole >= k, mix(route + rows[:, k]), route)
-            columns = [route.view(np.int64), whole.astype(np.int32), n.astype(np.int64)]
-            codes = list_array(rows.view(np.int64).ravel(), np.full(len(rows), longest + 1))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), codes, pa.array(text, pa.string())], ["route", "whole", "n", "codes", "word"])
+            few = np.full((len(single) + len(langs), longest + 1), _END)
+            few[:, 0], few[: len(single), 1] = np.append(lang[single], langs), code[single]
+            held.append((few, np.repeat([1, 0], [len(single), len(langs)]), np.append(n, words), np.array([*text, *[None] * len(langs)], dtype=object)))
+            if sum(len(x[0]) for x in held) > HELD_ROWS:
+                yield _suffix_rows(held)
+                held = []
+        if held:
+            yield _suffix_rows(held)
 
     return run
 
@@ -201,14 +208,16 @@ def count_equal(codes: np.ndarray, n: np.ndarray, whole: int, least: int) -> lis
     return found
 
 
-def _sort_batches(least: int):
+def _sort_batches(least: int, longest: int):
     def run(batches):
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
         rows = pa.Table.from_batches(batches)
         whole, n = rows["whole"].to_numpy(), rows["n"].to_numpy()
-        codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        lists = rows["codes"].combine_chunks()
+        codes = np.zeros((len(n), longest + 1), dtype=np.int64)
+        codes[np.arange(longest + 1) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
         for kind in np.unique(whole):
             own = np.flatnonzero(whole == kind)
             found = count_equal(codes[own], n[own], kind, least)
@@ -238,9 +247,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         for table, raw in zip(bits, (row.frequent, row.common)):
             table[row.part] = np.frombuffer(raw, dtype=np.uint8)
     known = spark.sparkContext.broadcast([b.tobytes() for b in bits])
-    suffixes = texts.mapInArrow(_suffix_batches(known, longest), "route long, whole int, n long, codes array<long>, word string")
+    suffixes = texts.mapInArrow(_suffix_batches(known, longest), "whole int, n long, codes array<long>, word string")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(r.uses for r in slots) // TASK_ROWS + 1)
-    return suffixes.repartition(tasks, "route").mapInArrow(_sort_batches(least), "codes array<long>, n long, word string")
+    return suffixes.repartition(tasks, F.slice("codes", 1, F.col("whole") + 1)).mapInArrow(_sort_batches(least, longest), "codes array<long>, n long, word string")
 
 
 def _language(lang_col: str):
