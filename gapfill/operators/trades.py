@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapfill.config import BAR_MINUTES
-from gapfill.functions.clock import local_bucket_start, local_date, local_time
+from gapfill.config import BAR_MINUTES, CUTOFF
+from gapfill.functions.clock import local_bucket_start, local_date, local_time, ntz_micros_of_day, parse_time_of_day
 
 
 def trade_order() -> Column:
@@ -54,19 +54,23 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     return bars.withColumn("vwap", F.try_divide(F.col("value"), F.col("volume").cast("double"))).drop("value")
 
 
-def daily_from_bars(bars: DataFrame) -> DataFrame:
-    """Daily bars rolled up from trade-built 5-minute bars.
+def sessions_from_bars(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """One row per session: its daily bar, and its bars before the cutoff as a list.
 
     The bars partition each session's trades in time order, so the first
     bar's open and the last bar's close are the session's first and last
-    trades; this reads bars instead of trades.
+    trades. Whoever needs both kinds of bars has them after one shuffle; a
+    session has a few dozen bars, so the list is short.
     """
+    early = ntz_micros_of_day("bar_ts") < F.lit(parse_time_of_day(cutoff))
+    bar = F.struct("bar_ts", F.col("open").alias("bar_open"), F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"))
     return bars.groupBy("ticker", F.to_date("bar_ts").alias("date")).agg(
         F.min_by("open", "bar_ts").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "bar_ts").alias("close"),
         F.sum("volume").alias("volume"),
+        F.collect_list(F.when(early, bar)).alias("bars"),
     )
 
 

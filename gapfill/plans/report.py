@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfill.config import CUTOFF, REMAINING
+from gapfill.operators import daily as D
 from gapfill.operators import outcomes as O
 from gapfill.plans import inputs as I
 from gapfill.plans import sql
+from gapfill.sources import tables as T
+from gapfill.sources.symbols import restrict_to_listed
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, remaining: float = REMAINING) -> DataFrame:
@@ -59,24 +62,23 @@ def gap_fill_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Row counts at each stage of the report: daily, screened, bars, joined."""
-    from gapfill.sources import tables as T
-    from gapfill.sources.symbols import restrict_to_listed
-
-    feats = I.features(spark, data_dir)
-    screened = I.sessions(spark, data_dir)
-    bars = O.session_bars(restrict_to_listed(T.intraday_bars(spark, data_dir), I.listed(spark, data_dir)), cutoff)
-    joined = O.join_session_bars(screened, bars)
-
-    def count(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count("*").alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-
-    return (
-        count(feats, "daily")
-        .unionByName(count(screened, "screened"))
-        .unionByName(count(bars, "bars"))
-        .unionByName(count(joined, "joined"))
+    """Row counts at each stage of the report: daily, screened, bars, joined.
+
+    Daily rows and the bars of each session meet once, and all four counts come
+    from that one table, so every input is scanned a single time. (Metrics
+    observed while the report runs would count a task twice that had to run
+    again.)
+    """
+    bars = O.session_bars(T.intraday_bars(spark, data_dir), cutoff).groupBy("ticker", "date").agg(F.count("*").alias("bars"))
+    days = D.with_gap_percent(D.lookback(T.daily_bars(spark, data_dir))).select("ticker", "date", D.gap_band().alias("screened"), F.lit(True).alias("daily"))
+    sessions = restrict_to_listed(days.join(bars, ["ticker", "date"], "full"), I.listed(spark, data_dir))
+    counts = sessions.agg(
+        F.count("daily").alias("daily"),
+        F.count_if("screened").alias("screened"),
+        F.coalesce(F.sum("bars"), F.lit(0)).alias("bars"),
+        F.coalesce(F.sum(F.when(F.col("screened"), F.col("bars"))), F.lit(0)).alias("joined"),
     )
+    return counts.unpivot([], ["daily", "screened", "bars", "joined"], "stage", "rows")
 
 
 # The report: one row per session with a non-null pre-cutoff bar.

@@ -4,6 +4,7 @@ reconciliation with provider bars, duplicate audit and trade statistics."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapfill.config import CUTOFF, REMAINING
 from gapfill.operators import daily as D
@@ -30,16 +31,14 @@ def gap_fill_report_from_trades(
 ) -> DataFrame:
     """The whole gap-fill study from raw trades alone.
 
-    Trades are reduced to 5-minute bars once; the daily bars are rolled up
-    from those bars, so the large trade table is deduplicated and scanned a
-    single time. The report rules then apply unchanged.
+    Trades are reduced to 5-minute bars, and those to one row per session that
+    carries its daily values and its morning bars. The bars are only unpacked
+    for screened sessions. So the trade table, by far the largest, is scanned
+    and deduplicated once. The report rules then apply unchanged.
     """
-    listed = I.listed(spark, data_dir)
-    bars = TR.five_minute_bars(restrict_to_listed(T.trades(spark, data_dir), listed))
-    daily = TR.daily_from_bars(bars)
-    feats = D.daily_features(D.lookback(daily), remaining)
-    sessions = D.gap_screen(feats)
-    joined = O.join_session_bars(sessions, O.local_session_bars(bars, cutoff))
+    bars = TR.five_minute_bars(restrict_to_listed(T.trades(spark, data_dir), I.listed(spark, data_dir)))
+    days = D.with_daily_features(D.lookback(TR.sessions_from_bars(bars, cutoff)), remaining)
+    joined = D.gap_screen(days).select(*D.FEATURE_COLUMNS, F.inline("bars"))
     return O.report_columns(O.decide(joined), I.company(spark, data_dir))
 
 

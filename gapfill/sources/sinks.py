@@ -51,7 +51,19 @@ def write_per_ticker(df: DataFrame, path: str, order_by=("date",), fmt: str = "p
 def read_per_ticker(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a per-ticker store back with a declared schema, so a ticker such
     as '007.NS' stays a string."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
+
+
+def stored_per_ticker(df: DataFrame, path: str, order_by=("date",)) -> DataFrame:
+    """Write a per-ticker store and return all that it holds now."""
+    write_per_ticker(df, path, order_by)
+    return read_per_ticker(df.sparkSession, path, df.schema)
+
+
+def stored_report(df: DataFrame, path: str) -> DataFrame:
+    """Replace a report with one headed CSV file sorted by date, then ticker, and return it as read back."""
+    write_single_csv(df, path, ["date", "ticker"])
+    return read_single_csv(df.sparkSession, path, df.schema)
 
 
 def write_single_csv(df: DataFrame, path: str, order_by) -> None:
@@ -63,6 +75,13 @@ def write_single_csv(df: DataFrame, path: str, order_by) -> None:
     df.orderBy(*order_by).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def read_single_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read such a file back: an empty field is NULL, a quoted empty one is empty text, and texts may hold line ends."""
+    empty = "\x01"  # the reader would take quoted empty text for NULL, too
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", emptyValue=empty).csv(path)
+    return df.replace(empty, "")
+
+
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """Replace the whole snapshot folder with the rows of ``df`` as headed CSV."""
     df.write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
@@ -79,11 +98,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**opts).option("enforceSchema", "false").csv(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
 
 
 def merge_into_partitioned(spark: SparkSession, batch: DataFrame, store: str, key, partition_col: str) -> None:

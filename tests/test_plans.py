@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import re
 
-from gapfill.plans import intraday, report
+import pytest
+
+from gapfill.plans import intraday, report, trades
 from tests.conftest import data_root
 
 
@@ -28,3 +30,13 @@ def test_enriched_bars_of_a_time_range(spark):
     assert "GreaterThanOrEqual(ts," in _pushed(some) and "LessThan(ts," in _pushed(some)
     expected = everything.where("bar_ts >= timestamp_ntz'2024-12-26 05:30:00' and bar_ts < timestamp_ntz'2024-12-27 10:30:00'")
     assert some.count() == expected.count() > 0
+
+
+@pytest.mark.parametrize("job,tables", [(trades.gap_fill_report_from_trades, ["trades"]), (report.stage_counts, ["daily_bars", "intraday_bars"])])
+def test_large_tables_are_scanned_once(spark, job, tables):
+    df = job(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line]
+    for table in tables:
+        assert len([s for s in scans if f"/{table}.parquet" in s]) == 1, table

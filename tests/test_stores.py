@@ -111,3 +111,30 @@ def test_company_history_versions(spark):
     h = stores.company_profile_history_of(df).orderBy("version").collect()
     assert [(r.version, r.sector, r.market_cap, r.is_current) for r in h] == [(1, "X", 6, False), (2, None, None, True)]
     assert h[0].valid_to == h[1].valid_from
+
+
+def test_company_history_starts_with_an_unreadable_batch(spark, scratch_dir):
+    recs = T.read_table(spark, _small("odd"), "company_records")
+    store = os.path.join(scratch_dir, "hist")
+    stores.merge_company_records(spark, recs.where("payload not like '{%}'"), store)
+    assert stores.read_history_store(spark, store).count() == 0
+    stores.merge_company_records(spark, recs, store)
+    assert stores.read_history_store(spark, store).count() == stores.company_profile_history_of(recs).count()
+
+
+def test_every_record_is_readable_or_in_quarantine(spark, scratch_dir):
+    recs = T.read_table(spark, _small("odd"), "company_records")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    latest = stores.latest_company_profiles(spark, _small("odd"), quarantine)
+    aside = spark.read.parquet(quarantine)
+    assert latest.join(aside, "fetch_id").count() == 0
+    assert aside.count() + stores.C.parse_company_records(recs).where("valid").count() == recs.count()
+
+
+def test_a_report_reads_back_as_written_and_replaces_the_last_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "report")
+    rows = [("A.NS", "2024-12-27", 'R, "the" M\nand  Co ', 0.1 + 0.2), ("B.NS", "2024-12-26", "", None), ("C.NS", "2024-12-26", None, -0.0)]
+    df = spark.createDataFrame(rows, "ticker string, date string, name string, x double").withColumn("at", F.to_timestamp_ntz(F.lit("2024-12-27 09:15:00")))
+    sinks.stored_report(df.limit(1), path)
+    assert sorted(map(str, sinks.stored_report(df, path).collect())) == sorted(map(str, df.collect()))
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 1

@@ -33,12 +33,14 @@ def test_bar_ties_and_copies(spark):
     assert bars[dt.datetime(2024, 12, 27, 9, 20)].trades == 1
 
 
-def test_daily_from_bars_equals_daily_from_trades(spark):
+def test_sessions_from_bars_equal_daily_from_trades(spark):
     rows = [(i, "A", _t(9 + i % 5, (7 * i) % 60, i % 60), 100.0 + (i * 37 % 11), 1 + i % 4) for i in range(1, 200)]
     t = distinct_trades(_trades(spark, rows))
     direct = {r.date: (r.open, r.high, r.low, r.close, r.volume) for r in TR.daily_bars(t).collect()}
-    rolled = {r.date: (r.open, r.high, r.low, r.close, r.volume) for r in TR.daily_from_bars(TR.five_minute_bars(t)).collect()}
+    rolled = {r.date: (r.open, r.high, r.low, r.close, r.volume) for r in TR.sessions_from_bars(TR.five_minute_bars(t)).collect()}
     assert direct == rolled
+    early = TR.five_minute_bars(t).where("hour(bar_ts) < 12 or hour(bar_ts) = 12 and minute(bar_ts) < 30").count()
+    assert sum(len(r.bars) for r in TR.sessions_from_bars(TR.five_minute_bars(t)).collect()) == early > 0
 
 
 def test_vwap_null_when_no_volume(spark):
