@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfill.config import CUTOFF
 from gapfill.operators import backtest as B
+from gapfill.operators import forecast as R
 from gapfill.operators import outcomes as O
 from gapfill.plans.daily import GAP_DOWN_SESSIONS_SQL, gap_down_sessions
 from gapfill.plans import sql
@@ -19,15 +20,24 @@ from gapfill.session import job_dir
 from gapfill.sources import tables as T
 
 
-def gap_fill_trades(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """One trade for every gap-down session with bars: open, sale time, sale price and return."""
+def _history(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    """All bars before the cutoff; recent ones have the higher priority."""
 
     def bars(table: str, priority: int) -> DataFrame:
         raw = T.with_nan_as_null(T.read_table(spark, data_dir, table), T.BAR_PRICE_COLUMNS)
         return O.session_bars(raw, cutoff).select("ticker", "date", "bar_ts", "bar_close", F.lit(priority).alias("priority"))
 
-    history = bars("intraday_archive", 0).unionByName(bars("intraday_bars", 1))
-    return B.session_trades(gap_down_sessions(spark, data_dir), history)
+    return bars("intraday_archive", 0).unionByName(bars("intraday_bars", 1))
+
+
+def gap_fill_trades(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """One trade for every gap-down session with bars: open, sale time, sale price and return."""
+    return B.session_trades(gap_down_sessions(spark, data_dir), _history(spark, data_dir, cutoff))
+
+
+def gap_recovery_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How much of its gap every gap-down session wins back by the cutoff, and what was forecast at 09:30."""
+    return R.with_forecast(R.recoveries(gap_down_sessions(spark, data_dir), _history(spark, data_dir, cutoff)))
 
 
 def gap_fill_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from gapfill.operators import daily as D
 from gapfill.operators import model as M
 from gapfill.plans.report import gap_fill_report
+from gapfill.session import job_dir
 from gapfill.sources import tables as T
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.labelled_sessions(gap_fill_report(spark, data_dir), D.relative_volume(T.daily_bars(spark, data_dir)))
+    """The report's sessions with labels, written once: fitting reads them several times."""
+    sessions = M.labelled_sessions(gap_fill_report(spark, data_dir), D.relative_volume(T.daily_bars(spark, data_dir)))
+    path = job_dir(spark, "labelled_sessions")
+    sessions.write.parquet(path)
+    return spark.read.schema(sessions.schema).parquet(path)
 
 
 def gap_fill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
