@@ -1,13 +1,14 @@
 """Phrases whose words belong together, mined from a whole corpus.
 
-A phrase can only be frequent if each pair of neighbours in it is. So pairs are
-counted first, in a table of hashed slots whose size is fixed: a slot may hold
-several pairs, which can let a rare pair pass but never stops a frequent one.
-Every word then starts a suffix that ends before its first rare pair. Equal
-suffixes of one piece of text are merged, and the rest is sent to tasks by
-leading words. There a multikey three-way quicksort (Bentley and Sedgewick,
-1997) sorts them: the size of each partition of equal words is the count of a
-phrase, and partitions that are too small to hold a frequent one are abandoned.
+A phrase can only be frequent if all shorter runs of words in it are. So words
+and pairs are counted first, then triples of frequent pairs, in a table of hashed
+slots whose size is fixed: a slot may hold several runs, which can let a rare one
+pass but never stops a frequent one. Every word then starts a suffix that ends
+before its first rare run. Equal suffixes of one piece of text are merged, and
+the rest is sent to tasks by leading words. There a multikey three-way quicksort
+(Bentley and Sedgewick, 1997) sorts them: the size of each partition of equal
+words is the count of a phrase, and partitions that are too small to hold a
+frequent one are abandoned.
 
 Suffixes with a very common leading pair would fill one task. They are cut to
 each length and sent by all their words instead, so that only equal phrases
@@ -28,7 +29,7 @@ from gapfill.llm.textbytes import LOWER, Hasher, chunks, list_array, mix, spans,
 
 SLOT_BITS, RANGE_BITS = 26, 20
 #: Occurrences from which a leading pair's suffixes are spread over all tasks.
-COMMON = 100_000
+COMMON = 500_000
 #: Suffixes that one task sorts, about.
 TASK_ROWS = 1_000_000
 #: Bytes of text that a task works on at once, and the slots and suffixes that it merges before it hands them on.
@@ -52,12 +53,20 @@ def _words(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray):
     return data, starts, ends, np.maximum(Hasher(data)(starts, ends), np.uint64(1)), langs[text], follows
 
 
-def _slots(lang: np.ndarray, code: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word, and of each word with the next one."""
-    word = mix(lang ^ code)
-    pair = mix(word[:-1] + code[1:]) if len(code) else word
-    low = np.uint64((1 << SLOT_BITS) - 1)
-    return (word & low).astype(np.int64), (pair & low).astype(np.int64)
+def _slots(lang: np.ndarray, code: np.ndarray) -> list[np.ndarray]:
+    """The slots of each word, of each word with the next one, and with the next two."""
+    runs = [mix(lang ^ code)]
+    for k in (1, 2):
+        runs.append(mix(runs[-1][: max(0, len(code) - k)] + code[k:]))
+    return [(run & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64) for run in runs]
+
+
+def _frequent_pairs(bits: np.ndarray, word: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are frequent, and which of them form a frequent pair with the next one."""
+    known = _has(bits, word)
+    alive = follows & known
+    alive[:-1] &= known[1:] & _has(bits, pair)
+    return known, alive
 
 
 def _texts(batches) -> Iterator[tuple]:
@@ -68,8 +77,8 @@ def _texts(batches) -> Iterator[tuple]:
             yield _words(part, ends, langs[at:to])
 
 
-def _count_slots(batches):
-    """How often each slot is used, as one row for each range of slots."""
+def _count_slots(known=None):
+    """How often each slot is used, as one row for each range of slots: by words and pairs, or by triples of ``known`` pairs."""
 
     def ranges(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         slots, back = np.unique(np.concatenate([s for s, _ in held]), return_inverse=True)
@@ -81,14 +90,22 @@ def _count_slots(batches):
         columns = zip((pa.int32(), pa.binary(), pa.binary()), zip(*cut) if cut else ((), (), ()))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for t, c in columns], ["part", "slots", "counts"])
 
-    held = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
-    for _, _, _, code, lang, follows in _texts(batches):
-        word, pair = _slots(lang, code, follows)
-        held.append(np.unique(np.concatenate([word, pair[follows[:-1]]]), return_counts=True))
-        if sum(len(s) for s, _ in held) > HELD_SLOTS:
-            yield ranges(held)
-            held = held[:1]
-    yield ranges(held)
+    def run(batches):
+        held = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        for _, _, _, code, lang, follows in _texts(batches):
+            word, pair, triple = _slots(lang, code)
+            if known is None:
+                used = np.concatenate([word, pair[follows[:-1]]])
+            else:
+                _, alive = _frequent_pairs(np.frombuffer(known.value, dtype=np.uint8), word, pair, follows)
+                used = triple[alive[:-2] & alive[1:-1]]
+            held.append(np.unique(used, return_counts=True))
+            if sum(len(s) for s, _ in held) > HELD_SLOTS:
+                yield ranges(held)
+                held = held[:1]
+        yield ranges(held)
+
+    return run
 
 
 def _frequent_slots(least: int, common: int):
@@ -142,17 +159,17 @@ def _suffix_batches(bits, longest: int):
         held: list[tuple[np.ndarray, ...]] = []
         for data, starts, ends, code, lang, follows in _texts(batches):
             m, word_hash = len(code), mix(lang ^ code)
-            word, pair = _slots(lang, code, follows)
-            known = _has(frequent, word)
-            alive = follows & known
-            if m:
-                alive[:-1] &= known[1:] & _has(frequent, pair)
+            word, pair, triple = _slots(lang, code)
+            known, alive = _frequent_pairs(frequent, word, pair, follows)
             lead = np.flatnonzero(alive)
             rows = np.full((len(lead), longest + 1), _END)
             rows[:, 0], rows[:, 1] = lang[lead], code[lead]
+            rows[:, 2] = code[np.minimum(lead + 1, m - 1)]
+            longer = np.zeros(m + longest, dtype=bool)
+            longer[: len(triple)] = alive[:-2] & alive[1:-1] & _has(frequent, triple)
             on = np.ones(len(lead), dtype=bool)
-            for k in range(1, longest):
-                on = on & (lead + k < m) & alive[np.minimum(lead + k - 1, m - 1)]
+            for k in range(2, longest):
+                on = on & longer[lead + k - 2]
                 rows[on, k + 1] = code[lead[on] + k]
 
             spread = _has(common, pair[lead])
@@ -174,8 +191,10 @@ def _suffix_batches(bits, longest: int):
             few[:, 0], few[: len(single), 1] = np.append(lang[single], langs), code[single]
             held.append((few, np.repeat([1, 0], [len(single), len(langs)]), np.append(n, words), np.array([*text, *[None] * len(langs)], dtype=object)))
             if sum(len(x[0]) for x in held) > HELD_ROWS:
-                yield _suffix_rows(held)
-                held = []
+                held = [_merged(*(np.concatenate(x) for x in zip(*held)))]
+                if len(held[0][0]) > HELD_ROWS // 2:
+                    yield _suffix_rows(held)
+                    held = []
         if held:
             yield _suffix_rows(held)
 
@@ -231,6 +250,19 @@ def _sort_batches(least: int, longest: int):
     return run
 
 
+SLOTS = "part int, slots binary, counts binary"
+
+
+def _counted(slots: DataFrame, least: int, common: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Bits of the frequent and of the common slots, and all uses of the frequent ones."""
+    parts = 1 << (SLOT_BITS - RANGE_BITS)
+    found = slots.repartition(parts, "part").mapInArrow(_frequent_slots(least, common), "part int, frequent binary, common binary, uses long").collect()
+    bits = np.zeros((2, parts, 1 << (RANGE_BITS - 3)), dtype=np.uint8)  # two bits for each slot, however large the corpus
+    for row in found:
+        bits[0, row.part], bits[1, row.part] = (np.frombuffer(raw, dtype=np.uint8) for raw in (row.frequent, row.common))
+    return bits[0], bits[1], sum(r.uses for r in found)
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 100, longest: int = 5, common: int = COMMON) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times in a language.
 
@@ -240,15 +272,12 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64(_language(lang_col)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    slots = texts.mapInArrow(_count_slots, "part int, slots binary, counts binary").repartition(1 << (SLOT_BITS - RANGE_BITS), "part")
-    slots = slots.mapInArrow(_frequent_slots(least, common), "part int, frequent binary, common binary, uses long").collect()  # two bits for each slot
-    bits = [np.zeros((1 << (SLOT_BITS - RANGE_BITS), 1 << (RANGE_BITS - 3)), dtype=np.uint8) for _ in range(2)]
-    for row in slots:
-        for table, raw in zip(bits, (row.frequent, row.common)):
-            table[row.part] = np.frombuffer(raw, dtype=np.uint8)
-    known = spark.sparkContext.broadcast([b.tobytes() for b in bits])
+    frequent, spread, uses = _counted(texts.mapInArrow(_count_slots(), SLOTS), least, common)
+    pairs = spark.sparkContext.broadcast(frequent.tobytes())
+    triples, _, _ = _counted(texts.mapInArrow(_count_slots(pairs), SLOTS), least, common)
+    known = spark.sparkContext.broadcast([(frequent | triples).tobytes(), spread.tobytes()])
     suffixes = texts.mapInArrow(_suffix_batches(known, longest), "whole int, n long, codes array<long>, word string")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(r.uses for r in slots) // TASK_ROWS + 1)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), uses // TASK_ROWS + 1)
     return suffixes.repartition(tasks, F.slice("codes", 1, F.col("whole") + 1)).mapInArrow(_sort_batches(least, longest), "codes array<long>, n long, word string")
 
 
