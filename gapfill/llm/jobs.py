@@ -115,7 +115,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample all documents towards a more even mix of sources, languages and topics."""
     docs = mixing.with_topics(read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")).drop("text")
-    return mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.8})
+    return mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.95}, within={"topic": "lang"})
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
