@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapfill.llm.columns import set_aside
+
 WORD_GAP = r"[ \x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 #: Bits of a word's position in a sort key; the rest holds part of the window's hash.
@@ -113,7 +115,8 @@ def remove_common_lines(
     text = F.col(text_col)
     sized = F.transform(normalised_lines(text), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
     keys = {"_host": F.coalesce(F.col(host_col).cast("string"), F.lit("")), "_text": F.xxhash64(text), "_lines": F.coalesce(sized, F.array())}
-    docs = docs.drop(*new).withColumns(keys)
+    docs, back = set_aside(docs.drop(*new), *keys, "_common")
+    docs = docs.withColumns(keys)
 
     held = docs.select("_host", "_text", F.explode(F.array_distinct("_lines.line")).alias("line")).distinct()
     hosts = docs.select("_host", "_text").distinct().groupBy("_host").agg(F.count("*").alias("texts"))
@@ -133,4 +136,4 @@ def remove_common_lines(
             "share_left": F.when(total > 0, 1 - lost / total).otherwise(1.0),
         }
     )
-    return docs.withColumn("depleted", F.col("share_left") < keep_share).drop("_host", "_text", "_lines", "_common")
+    return back(docs.withColumn("depleted", F.col("share_left") < keep_share).drop("_host", "_text", "_lines", "_common"))

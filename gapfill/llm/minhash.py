@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapfill.llm.columns import set_aside
 from gapfill.llm.graph import components
 from gapfill.llm.scratch import Scratch
 from gapfill.llm.textbytes import chunks, list_array, mix, shingle_hashes, utf8
@@ -181,7 +182,7 @@ def near_duplicates(
     ``100 * intersection >= percent * union``. ``component`` is the smallest
     id reachable over links; ``kept`` marks the document that has it as id.
 
-    Documents without words are linked with nothing. Rows with equal ids give
+    Ids are whole numbers. Documents without words are linked with nothing. Rows with equal ids give
     equal rows; a null id is never linked. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
@@ -246,3 +247,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
     both = both.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    Ids may be missing, repeat or be text: rows are told apart by all their values.
+    """
+    docs, back = set_aside(docs, "_row")
+    row = F.xxhash64(*docs.columns)
+    groups = near_duplicates(docs.select(row.alias("_row"), text_col), "_row", text_col, shingle, percent)
+    groups = groups.select(F.col("id").alias("_row"), "component").distinct()
+    ids = docs.select(row.alias("_row"), F.col(id_col).alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
+    kept = ids.join(groups, "_row").groupBy("component").agg(first.alias("first")).select("first._row")
+    rows = docs.withColumn("_row", row).dropDuplicates(["_row"])
+    return back(rows.join(kept, "_row", "left_semi").select(*docs.columns))

@@ -132,5 +132,5 @@ def score_quality(
     docs = Scratch(docs.sparkSession, "quality").save(docs, "statistics")
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_label").limit(fit_rows)
-    model = fit(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")), names, "_label")
+    model = fit(docs.select(F.col(id_col).alias("_id"), *names).join(F.broadcast(chosen), "_id"), names, "_label")
     return docs.withColumn("score", model.score()).drop(*names)

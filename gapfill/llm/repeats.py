@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from gapfill.llm.columns import set_aside
 from gapfill.llm.scratch import Scratch
 from gapfill.llm.suffixes import common_prefixes, suffix_array
 from gapfill.llm.textbytes import Hasher, chunks, utf8
@@ -312,10 +313,10 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, p
     spans = scratch.save(spans, "spans")
 
     new = ["kept_bytes", "n_removed", "n_spans"]
-    docs = docs.drop(*new)
+    docs, back = set_aside(docs.drop(*new), "_text_hash", "_text_bytes", "_spans")
     keys = {f"_{c}": k for c, k in zip(same_text, text_key(text))}
     joined = docs.withColumns(keys).join(spans.toDF("_text_hash", "_text_bytes", "_spans").hint("shuffle_hash"), list(keys), "left")
     joined = joined.select(*docs.columns, "_spans")
     fields = [*docs.schema, StructField("kept_bytes", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
     position = next(k for k, c in enumerate(docs.columns) if c.lower() == text_col.lower())
-    return joined.mapInArrow(_cut_batches(position, len(docs.columns), [f.name for f in fields]), StructType(fields))
+    return back(joined.mapInArrow(_cut_batches(position, len(docs.columns), [f.name for f in fields]), StructType(fields)))

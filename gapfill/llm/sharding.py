@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gapfill.llm.columns import set_aside
+
 BUCKET_BYTES = 32 << 20
 
 
@@ -26,7 +28,7 @@ def shuffled(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
     and texts are values like any other. Existing columns stay; ones named
     ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
     """
-    docs = docs.drop("shard", "slot")
+    docs, back = set_aside(docs.drop("shard", "slot"), "_spread", "_bucket", "_first")
     size = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)) + 8
     rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(1, -(-total // bucket_bytes))
@@ -51,7 +53,7 @@ def shuffled(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
         slot = place + (-shard * rows) // shards
         return bucket.drop_columns(["_spread", "_bucket", "_first"]).append_column("shard", pa.array(shard)).append_column("slot", pa.array(slot))
 
-    return docs.groupBy("_bucket").applyInArrow(shuffle, out)
+    return back(docs.groupBy("_bucket").applyInArrow(shuffle, out))
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:

@@ -236,7 +236,8 @@ def score_toxicity(
     docs = docs.drop("score", "passages")
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "label").limit(fit_rows)
-    labelled = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.col(text_col).cast("string").alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "_id").select("text", "label")
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled))
     position = next(k for k, c in enumerate(docs.columns) if c.lower() == text_col.lower())
     passage = StructType([StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("score", DoubleType())])

@@ -156,7 +156,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """Each vector's ``id``, ``n_links``, ``component`` and ``kept``.
 
     Two vectors are linked if their labels are equal and their cosine is at
-    least ``least``. ``component`` is the smallest id reachable over links;
+    least ``least``. Ids are whole numbers. ``component`` is the smallest id reachable over links;
     ``kept`` marks the vector that has it as id. Vectors that are null, empty,
     all zero or hold null or non-finite components, and those without a label,
     are linked with nothing. Other columns are ignored.

@@ -80,14 +80,38 @@ def test_shards_are_even_gapless_and_repeatable(labelled):
     assert sharding.shuffled(docs.where("false")).count() == 0
 
 
-def test_raking_meets_its_targets(labelled):
-    docs = labelled[0].where("doc_id < 600").withColumn("n_tokens", F.lit(10))
-    got = mixing.mix(docs, {"source": 0.5, "lang": 0.0}, keep_share=0.5).collect()
-    weight = defaultdict(float)
-    for r in got:
-        weight[r.lang] += r.weight
-    assert abs(weight["a"] / weight["b"] - 1) < 0.05
-    assert abs(sum(r.probability for r in got) / len(got) - 0.5) < 0.02
+def test_kept_documents_meet_their_targets(spark):
+    """Invented documents of uneven sources, languages and topics; every share of the kept ones is near its target."""
+    rng, powers = random.Random(1), {"source": 0.7, "lang": 0.8, "topic": 0.9}
+    rows = []
+    for i in range(12_000):
+        lang = rng.choices(["en", "de", None], weights=[7, 2, 1])[0]
+        rows.append((i, rng.choices("abcd", weights=[8, 4, 2, 1])[0], lang, rng.choices([0, 1, 2], weights=[6, 3, 1])[0], rng.choice([0, 10, 100, 1000, None])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, n_tokens long")
+    got = mixing.mix(docs, powers, within={"topic": "lang"}, keep_share=0.9).collect()
+    assert len(got) == len(rows) and max(r.probability for r in got) <= 1 + 1e-9
+
+    def shares(chosen, key):
+        out = defaultdict(float)
+        for r in chosen:
+            out[key(r)] += max(r.n_tokens or 0, 1)
+        return {k: v / sum(out.values()) for k, v in out.items()}
+
+    def evened(parts, power):
+        total = sum(s**power for s in parts.values())
+        return {k: s**power / total for k, s in parts.items()}
+
+    kept = [r for r in got if r.kept]
+    langs = evened(shares(got, lambda r: r.lang), powers["lang"])
+    targets = {("source", k): s for k, s in evened(shares(got, lambda r: r.source), powers["source"]).items()} | {("lang", k): s for k, s in langs.items()}
+    for lang, share in langs.items():
+        topics = evened(shares([r for r in got if r.lang == lang], lambda r: r.topic), powers["topic"])
+        targets |= {("topic", (lang, k)): share * s for k, s in topics.items()}
+    found = {("source", k): s for k, s in shares(kept, lambda r: r.source).items()} | {("lang", k): s for k, s in shares(kept, lambda r: r.lang).items()}
+    found |= {("topic", k): s for k, s in shares(kept, lambda r: (r.lang, r.topic)).items()}
+    assert all(abs(found[k] - t) < 0.01 for k, t in targets.items())
+    # No larger share would do: the documents that are needed most are all kept.
+    assert max(r.probability for r in got) > 0.999 or abs(len(kept) / len(got) - 0.9) < 0.01
     assert mixing.mix(docs.where("false"), {"source": 0.5}).count() == 0
 
 
