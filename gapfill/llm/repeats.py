@@ -35,6 +35,8 @@ PIECE_BYTES = 1 << 20
 TOGETHER = 32
 #: Surroundings of one anchor that one task compares, at most.
 IN_TASK = 4096
+#: Rows of one anchor that stay together in a join.
+TOGETHER_ROWS = 10_000
 
 
 def text_key(text: Column) -> list[Column]:
@@ -241,6 +243,20 @@ def _counted_parts(around: DataFrame, length: int) -> DataFrame:
     return found.unionByName(whole).groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
+def _join_dealt(rows: DataFrame, values: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """``rows`` with the one row of ``values`` for their keys, which also tells their number ``n``.
+
+    The rows of a common key are dealt out to several tasks, each of which gets
+    that row.
+    """
+    values = scratch.save(values, "values")
+    tasks = F.ceil(F.col("n") / TOGETHER_ROWS).cast("int")
+    common = scratch.save(values.where(F.col("n") > TOGETHER_ROWS).select(*keys, tasks.alias("tasks")), "common")  # one for 10,000 rows, at most
+    rows = rows.join(common, keys, "left").withColumn("part", F.pmod(F.xxhash64("text_hash", "place"), F.coalesce("tasks", F.lit(1))))
+    values = values.withColumn("part", F.explode(F.sequence(F.lit(0), tasks - 1))).drop("n")
+    return rows.join(values.hint("shuffle_hash"), [*keys, "part"]).drop("tasks", "part")
+
+
 def _part_rows(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (("anchor", pa.int64()), ("around", pa.int64()), ("low", pa.int32()), ("high", pa.int32()))
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, (_, t) in enumerate(kinds)], [name for name, _ in kinds])
@@ -282,8 +298,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, p
 
     schema = "text_hash long, text_bytes int, place int, start int, stop int, anchor long, around long"
     found = scratch.save(keyed.where(F.col("text_bytes") >= length).mapInArrow(_anchor_batches(length, piece_bytes), schema), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("settled")).where("n > 1")
-    again = scratch.save(found.join(again.drop("n").hint("shuffle_hash"), "anchor"), "again")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("settled")).where("n > 1")
+    again = scratch.save(_join_dealt(found, repeated, ["anchor"], scratch), "again")
     scratch.drop("anchors")
 
     first = F.min(F.struct(*same_text, "place", "start", "stop"))
@@ -307,7 +323,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, p
     # Where all surroundings are equal, everything that the windows cover repeats.
     low, high = F.col("at.start") - F.col("at.place"), F.col("at.stop") + length - F.col("at.place")
     parts = parts.unionByName(kinds.where("settled").select("anchor", "around", low.alias("low"), high.alias("high")))
-    spans = again.join(parts, ["anchor", "around"])
+    parts = parts.join(kinds.select("anchor", "around", "n"), ["anchor", "around"])
+    spans = _join_dealt(again, parts, ["anchor", "around"], scratch)
     spans = spans.select(*same_text, (F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))
     spans = spans.distinct().groupBy(*same_text).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("_spans"))
     spans = scratch.save(spans, "spans")
