@@ -22,7 +22,8 @@ from gapfill.session import job_dir
 from gapfill.sources import sinks
 from gapfill.sources import tables as T
 from gapfill.sources.symbols import restrict_to_listed
-from gapfill.streaming.common import read_store, run_until_caught_up, table_stream, write_batch_partition
+from gapfill.streaming.common import read_store, run_until_caught_up, table_stream
+from gapfill.streaming.segments import add_batch, read_batches
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, store: str, key, partition_col: str) -> None:
@@ -70,6 +71,18 @@ def stream_intraday_enriched(spark: SparkSession, data_dir: str, work: str | Non
 
 # Gap-fill alerts ------------------------------------------------------------
 
+ALERT_SCHEMA = "ticker string, date date, gap_percent double, gap_target double, bar_ts timestamp_ntz, bar_close double"
+
+
+def _earliest_hits(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("ticker", "date").agg(
+        F.first("gap_percent").alias("gap_percent"),
+        F.first("gap_target").alias("gap_target"),
+        F.min("bar_ts").alias("bar_ts"),
+        F.min_by("bar_close", "bar_ts").alias("bar_close"),
+    )
+
+
 def start_gap_fill_alerts(bars: DataFrame, sessions: DataFrame, log: str, checkpoint: str, cutoff: str = CUTOFF) -> None:
     """Log, per micro-batch, each screened session's earliest hit among the
     batch's bars; the current alert of a session is its earliest logged hit,
@@ -79,25 +92,13 @@ def start_gap_fill_alerts(bars: DataFrame, sessions: DataFrame, log: str, checkp
     def write(batch: DataFrame, batch_id: int) -> None:
         b = O.session_bars(T.with_nan_as_null(batch, T.BAR_PRICE_COLUMNS), cutoff).where(F.col("bar_close").isNotNull())
         hits = O.join_session_bars(keep, b).where(F.col("bar_close") > F.col("gap_target"))
-        first = hits.groupBy("ticker", "date").agg(
-            F.first("gap_percent").alias("gap_percent"),
-            F.first("gap_target").alias("gap_target"),
-            F.min("bar_ts").alias("bar_ts"),
-            F.min_by("bar_close", "bar_ts").alias("bar_close"),
-        )
-        write_batch_partition(first, batch_id, log)
+        add_batch(_earliest_hits(hits), batch_id, log, _earliest_hits)
 
     run_until_caught_up(bars.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_alerts(spark: SparkSession, log: str) -> DataFrame:
-    a = read_store(spark, log, "ticker string, date date, gap_percent double, gap_target double, bar_ts timestamp_ntz, bar_close double")
-    return a.groupBy("ticker", "date").agg(
-        F.first("gap_percent").alias("gap_percent"),
-        F.first("gap_target").alias("gap_target"),
-        F.min("bar_ts").alias("bar_ts"),
-        F.min_by("bar_close", "bar_ts").alias("bar_close"),
-    )
+    return _earliest_hits(read_batches(spark, log, ALERT_SCHEMA))
 
 
 def stream_gap_fill_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Sources are folders of Parquet files read as a stream, one file per
 micro-batch at most, so files added in arrival order arrive in order.
-Sinks are exactly-once: either Spark's file sink, or a foreachBatch writer
-that overwrites its own ``batch_id=<n>`` partition, so a micro-batch replayed
-after a failure replaces what it wrote before instead of adding to it.
+Sinks are exactly-once: a micro-batch replayed after a failure either replaces
+what it wrote before, or finds its rows stored and adds nothing.
 """
 
 from __future__ import annotations
@@ -33,20 +32,6 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(none.schema).parquet(path).select(*none.columns)  # without partition columns not asked for
 
 
-def write_batch_partition(df: DataFrame, batch_id: int, path: str, extra_partitions=()) -> None:
-    """Write a micro-batch's rows under ``batch_id=<n>``, replacing any
-    earlier attempt of the same batch."""
-    from pyspark.sql import functions as F
-
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *extra_partitions)
-        .parquet(path)
-    )
-
-
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

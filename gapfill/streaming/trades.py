@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gapfill.functions.clock import local_bucket_start, local_date, local_time
 from gapfill.operators.trades import trade_order
 from gapfill.session import job_dir
-from gapfill.streaming.common import read_store, run_until_caught_up, table_stream, write_batch_partition
+from gapfill.streaming.common import run_until_caught_up, table_stream
+from gapfill.streaming.segments import add_batch, read_batch, read_batches
 
 TRADE_SCHEMA = "trade_id long, ticker string, ts timestamp, price double, qty long, session_date date"
 
@@ -24,7 +25,7 @@ TRADE_SCHEMA = "trade_id long, ticker string, ts timestamp, price double, qty lo
 # Ingest ---------------------------------------------------------------------
 
 def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Store each distinct trade once, partitioned by micro-batch and session date.
+    """Store each distinct trade once, partitioned by session date within segments of micro-batches.
 
     ``then`` gets the trades that a micro-batch has added. A replayed
     micro-batch overwrites what it stored and finds the same new trades.
@@ -36,18 +37,16 @@ def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str, then: Cal
         new = batch.select(*columns).distinct().withColumn("session_date", local_date("ts"))
         # A batch touches a few dates; as literals they prune the stored partitions.
         dates = [r.session_date for r in new.select("session_date").distinct().collect()]
-        stored = read_store(spark, store, f"{TRADE_SCHEMA}, batch_id int")
-        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("session_date").isin(dates)).select("trade_id")
-        write_batch_partition(new.join(earlier, "trade_id", "left_anti"), batch_id, store, ["session_date"])
+        earlier = read_batches(spark, store, TRADE_SCHEMA, before=batch_id).where(F.col("session_date").isin(dates))
+        add_batch(new.join(earlier.select("trade_id"), "trade_id", "left_anti"), batch_id, store, by=["session_date"])
         if then:
-            stored = read_store(spark, store, f"{TRADE_SCHEMA}, batch_id int")
-            then(stored.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+            then(read_batch(spark, store, TRADE_SCHEMA, batch_id), batch_id)
 
     run_until_caught_up(trades.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_trade_store(spark: SparkSession, store: str) -> DataFrame:
-    return read_store(spark, store, TRADE_SCHEMA)
+    return read_batches(spark, store, TRADE_SCHEMA)
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -81,27 +80,33 @@ def _bar_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _combined_bars(partials: DataFrame) -> DataFrame:
+    """One partial bar for all of a bar's partials."""
+    return partials.groupBy("ticker", "bar_ts").agg(
+        F.min("open_key").alias("open_key"),
+        F.min_by("open", "open_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("close_key").alias("close_key"),
+        F.max_by("close", "close_key").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"),
+    )
+
+
 def start_trade_bars(trades: DataFrame, partials: str, checkpoint: str) -> None:
     """Maintain 5-minute bar partials; each micro-batch adds the partials of
     its new trades, so late trades update bars already written."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(_bar_partials(batch), batch_id, partials)
+        add_batch(_bar_partials(batch), batch_id, partials, _combined_bars)
 
     start_trade_ingest(trades, f"{partials}_trades", checkpoint, write)
 
 
 def read_trade_bars(spark: SparkSession, partials: str) -> DataFrame:
     """Current bars: the partials of all micro-batches combined per bar."""
-    p = read_store(spark, partials, PARTIAL_BAR_SCHEMA)
-    return p.groupBy("ticker", "bar_ts").agg(
-        F.min_by("open", "open_key").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "close_key").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("trades").alias("trades"),
-    )
+    return _combined_bars(read_batches(spark, partials, PARTIAL_BAR_SCHEMA)).drop("open_key", "close_key")
 
 
 def stream_trades_5min_bars(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -113,6 +118,18 @@ def stream_trades_5min_bars(spark: SparkSession, data_dir: str, work: str | None
 
 # Session volume -------------------------------------------------------------
 
+SESSION_SCHEMA = "ticker string, date date, trades long, volume long, traded_value double, _last timestamp"
+
+
+def _combined_sessions(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("ticker", "date").agg(
+        F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.sum("traded_value").alias("traded_value"),
+        F.max("_last").alias("_last"),
+    )
+
+
 def start_session_volume(trades: DataFrame, partials: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("ticker", local_date("ts").alias("date")).agg(
@@ -121,19 +138,14 @@ def start_session_volume(trades: DataFrame, partials: str, checkpoint: str) -> N
             F.sum(F.col("price") * F.col("qty")).alias("traded_value"),
             F.max("ts").alias("_last"),
         )
-        write_batch_partition(part, batch_id, partials)
+        add_batch(part, batch_id, partials, _combined_sessions)
 
     start_trade_ingest(trades, f"{partials}_trades", checkpoint, write)
 
 
 def read_session_volume(spark: SparkSession, partials: str) -> DataFrame:
-    p = read_store(spark, partials, "ticker string, date date, trades long, volume long, traded_value double, _last timestamp")
-    return p.groupBy("ticker", "date").agg(
-        F.sum("trades").alias("trades"),
-        F.sum("volume").alias("volume"),
-        F.sum("traded_value").alias("traded_value"),
-        F.max("_last").alias("_last"),
-    ).select("ticker", "date", "trades", "volume", "traded_value", local_time("_last").alias("last_trade_ts"))
+    sessions = _combined_sessions(read_batches(spark, partials, SESSION_SCHEMA))
+    return sessions.select("ticker", "date", "trades", "volume", "traded_value", local_time("_last").alias("last_trade_ts"))
 
 
 def stream_session_volume(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
