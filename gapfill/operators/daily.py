@@ -128,3 +128,23 @@ def gap_frequency(bars: DataFrame, lo: float = GAP_LOW, hi: float = GAP_HIGH) ->
         "deepest_gap",
         "deepest_date",
     )
+
+
+def ex_dividend_gaps(bars: DataFrame, least: float = 0.0001) -> DataFrame:
+    """Sessions before which a dividend or split was taken off the price, with their gap as quoted and without it.
+
+    The adjusted close divided by the close changes on such dates only;
+    ``price_ratio`` is that change. ``own_gap_percent`` compares the open with
+    the previous close after taking the dividend off. All columns share one
+    window order, so bars are shuffled and sorted once.
+    """
+    factor = F.when((F.col("adj_close") > 0) & (F.col("close") > 0), F.col("adj_close") / F.col("close"))
+    earlier = F.last("factor", ignorenulls=True).over(by_ticker().rowsBetween(Window.unboundedPreceding, -1))
+    rows = with_gap_percent(bars.withColumn("factor", factor)).withColumn("price_ratio", earlier / F.col("factor"))
+    rows = rows.where(F.abs(F.col("price_ratio") - 1) > least)
+    rows = rows.withColumn("own_gap_percent", pct_change("open", F.col("prev_close") * F.col("price_ratio")))
+    screens = {"screened": "gap_percent", "own_screened": "own_gap_percent"}
+    return rows.select(
+        "ticker", "date", "price_ratio", "prev_close", "gap_percent", "own_gap_percent",
+        *(F.coalesce(gap_band(gap), F.lit(False)).alias(name) for name, gap in screens.items()),
+    )

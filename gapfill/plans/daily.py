@@ -51,6 +51,11 @@ def gap_down_sessions(spark: SparkSession, data_dir: str, lo: float = GAP_LOW, h
     return D.gap_screen(D.daily_features(I.listed_daily_bars(spark, data_dir)), lo, hi)
 
 
+def ex_dividend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed tickers' ex-dividend sessions, whose price drop the screen may take for a gap-down."""
+    return D.ex_dividend_gaps(I.listed_daily_bars(spark, data_dir))
+
+
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's volume relative to its rolling 30-row mean, all tickers."""
     return D.relative_volume(T.daily_bars(spark, data_dir))
@@ -166,3 +171,24 @@ WHERE gap_percent IS NOT NULL GROUP BY f.date, c.sector"""
 # Listed tickers' features over all history (the streamed feature table).
 DAILY_FEATURES_ALL_HISTORY_SQL = f"""WITH {_ALL}, {sql.features_cte(lookback=False)}
 SELECT ticker, date, gap_percent, gap_target, prev_close, open, close, avg_volume_30 FROM features"""
+
+# Sessions where adj_close / close changes, with the gap before and after taking that change off.
+EX_DIVIDEND_GAPS_SQL = f"""WITH {_ALL},
+f AS (
+  SELECT *, CASE WHEN adj_close > 0 AND close > 0 THEN adj_close / close END AS factor
+  FROM daily WHERE ticker IN (SELECT ticker FROM listed)
+),
+w AS (
+  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+         last_value(factor IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) / factor AS price_ratio
+  FROM f
+),
+g AS (
+  SELECT ticker, date, price_ratio, prev_close,
+         CASE WHEN prev_close <> 0 THEN (open - prev_close) / prev_close * 100 END AS gap_percent,
+         CASE WHEN prev_close <> 0 THEN (open - prev_close * price_ratio) / (prev_close * price_ratio) * 100 END AS own_gap_percent
+  FROM w WHERE abs(price_ratio - 1) > 0.0001
+)
+SELECT *, COALESCE(gap_percent BETWEEN -8 AND -2, false) AS screened,
+       COALESCE(own_gap_percent BETWEEN -8 AND -2, false) AS own_screened FROM g"""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gapfill.config import CUTOFF, REMAINING
 from gapfill.operators import daily as D
+from gapfill.operators import fills
 from gapfill.operators import outcomes as O
 from gapfill.operators import trades as TR
+from gapfill.plans import daily, sql
 from gapfill.plans import inputs as I
-from gapfill.plans import sql
 from gapfill.sources import tables as T
 from gapfill.sources.symbols import restrict_to_listed
 
@@ -42,6 +43,11 @@ def gap_fill_report_from_trades(
     return O.report_columns(O.decide(joined), I.company(spark, data_dir))
 
 
+def gap_buy_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a gap-down session could really be bought at its open, going by the trades that followed."""
+    return fills.order_fills(daily.gap_down_sessions(spark, data_dir).where("open > 0"), T.trades(spark, data_dir))
+
+
 def trades_bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade-built 5-minute bars against the provider's 5-minute bars."""
     return TR.reconcile_bars(TR.five_minute_bars(T.trades(spark, data_dir)), T.intraday_bars(spark, data_dir))
@@ -148,3 +154,17 @@ decided AS (
   SELECT *, CASE WHEN hit THEN 'win' ELSE 'lose' END AS final_outcome FROM ranked WHERE rk = 1
 )
 {sql.REPORT_SELECT}"""
+
+# Orders for 100,000 at the open of each gap-down session, filled by a tenth of each trade.
+GAP_BUY_FILLS_SQL = f"""WITH {sql.LISTED_TICKERS_CTE}, {sql.DAILY_CLEAN_CTE}, {sql.features_cte(lookback=False)}, {sql.SESSIONS_CTE},
+{_TRADES_CTE},
+t AS (
+  SELECT s.ticker, s.date, s.open, greatest(1, floor(100000 / s.open))::BIGINT AS order_qty, lts, price, qty,
+         sum(qty) OVER (PARTITION BY s.ticker, s.date ORDER BY ts, trade_id ROWS UNBOUNDED PRECEDING) AS traded
+  FROM sessions s JOIN lt ON lt.ticker = s.ticker AND lt.date = s.date
+  WHERE s.open > 0 AND qty > 0 AND NOT isnan(price) AND lts >= lt.date + INTERVAL 555 MINUTE AND lts < lt.date + INTERVAL 750 MINUTE
+),
+f AS (SELECT *, greatest(0, least(qty, 10 * order_qty - (traded - qty))) AS taken FROM t)
+SELECT ticker, date, order_qty, sum(taken)::DOUBLE / 10 AS filled_qty, sum(price * taken) / sum(taken) AS fill_price,
+       min(lts) FILTER (WHERE traded >= 10 * order_qty) AS filled_at, sum(price * taken) / sum(taken) / open AS price_to_open
+FROM f GROUP BY ticker, date, open, order_qty"""
