@@ -10,6 +10,7 @@ length (Karlin and Altschul, 1990), summed, and calibrated to a probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,12 @@ from gapfill.llm.textbytes import LOWER, Hasher, chunks, spans, utf8
 
 #: Labelled texts used for fitting, at most. They are chosen by a hash of their id.
 FIT_ROWS = 20_000
-#: Word beginnings in the model, at most; the most frequent ones.
-BEGINNINGS = 1 << 17
+#: Word beginnings are left out of the model where their log-odds differ less than this from those of a shorter one.
+SAME_ODDS = 0.05
 #: Bytes of the word beginnings that carry counts; a whole word carries its own.
 STEPS = tuple(range(3, 15))
+#: Occurrences from which a beginning has odds of its own; rarer ones take those of a shorter one. With 1, held-out accuracy falls.
+SEEN = 3
 PRIOR = 8.0
 #: Subtracted from every word's log-odds, so that ordinary text has negative scores.
 DRIFT = 0.35
@@ -132,7 +135,10 @@ class ToxicityModel:
 
 
 def _log_odds(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothed log-odds of all word beginnings, each from its parent's share of toxic texts."""
+    """Smoothed log-odds of word beginnings, each from its parent's share of toxic texts.
+
+    A beginning that says the same as the shorter one that would stand in for it is left out.
+    """
     if not len(counts):
         return np.zeros(0, dtype=np.uint64), np.zeros(0)
     counts = counts.sort_by("level")
@@ -142,10 +148,18 @@ def _log_odds(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     share: dict[int, float] = {}
     for key, parent, toxic, clean in zip(*(counts[k].to_pylist() for k in ("key", "parent", "toxic", "clean"))):
         share[key] = (toxic + PRIOR * share.get(parent, root)) / (toxic + clean + PRIOR)
-    keys = np.fromiter(share, dtype=np.int64, count=len(share)).view(np.uint64)
+    keys = np.fromiter(share, dtype=np.int64, count=len(share))
     p = np.clip(np.fromiter(share.values(), dtype=np.float64, count=len(share)), 1e-6, 1 - 1e-6)
+    odds = np.log(p / (1 - p)) - np.log(root / (1 - root))
+    used: dict[int, float] = {}
+    kept = np.zeros(len(keys), dtype=bool)
+    for row, (key, parent, own) in enumerate(zip(keys.tolist(), counts["parent"].to_pylist(), odds.tolist())):
+        shorter = used.get(parent)
+        kept[row] = shorter is None or abs(own - shorter) >= SAME_ODDS
+        used[key] = own if kept[row] else shorter
+    keys, odds = keys.view(np.uint64)[kept], odds[kept]
     order = np.argsort(keys)
-    return keys[order], (np.log(p / (1 - p)) - np.log(root / (1 - root)))[order]
+    return keys[order], odds[order]
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -157,24 +171,20 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     schema = "level int, key long, parent long, toxic long, clean long"
     counts = labelled.mapInArrow(_count_cast, schema).groupBy("level", "key")
     counts = counts.agg(F.max("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    seen = F.col("toxic") + F.col("clean")
-    counts = counts.where(seen >= 3).orderBy(seen.desc(), "level", "key").limit(BEGINNINGS).toArrow()
-    model = ToxicityModel(*_log_odds(counts))
-    # Only a text's strongest segments can be significant; a few dozen of them tell enough.
-    rows = labelled.mapInArrow(_segment_scores(model), "label int, n int, scores array<double>").toArrow()
+    model = ToxicityModel(*_log_odds(counts.where(F.col("toxic") + F.col("clean") >= SEEN).toArrow()))
+    rows = labelled.mapInArrow(_measured(model, lambda found, n: max((s for _, _, s in found), default=0.0)), "label int, n int, value double").toArrow()
     labels, n = rows["label"].to_numpy(), np.maximum(rows["n"].to_numpy(), 1)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 1) if len(labels) else 0.5
         model.slope, model.intercept = 0.0, float(np.log(share / (1 - share)))
         return model
     # The best segment of a clean text follows an extreme-value law: scale from its spread, level from its mean.
-    scores = [s.as_py() for s in rows["scores"]]
-    best = np.array([max(s, default=0.0) for s in scores])
+    best = rows["value"].to_numpy()
     clean = labels == 0
     model.scale = float(np.clip(np.pi / np.sqrt(6) / max(best[clean].std(), 1e-3), 0.5, 3))
     model.level = float((model.scale * best - np.log(n))[clean].mean() - 0.5772)
-    evidence = np.array([model.evidence([(0, 0, x) for x in s], k)[1] for s, k in zip(scores, n)])
-    model.slope, model.intercept = _logistic(np.log1p(evidence), labels)
+    rows = labelled.mapInArrow(_measured(model, lambda found, n: model.evidence(found, n)[1]), "label int, n int, value double").toArrow()
+    model.slope, model.intercept = _logistic(np.log1p(rows["value"].to_numpy()), rows["label"].to_numpy())
     return model
 
 
@@ -207,12 +217,13 @@ def _texts(batches, position: int, model: ToxicityModel):
         yield batch, out
 
 
-def _segment_scores(model: ToxicityModel):
+def _measured(model: ToxicityModel, measure: Callable[[list[tuple[int, int, float]], int], float]):
+    """Each text's label, number of words, and one number that ``measure`` takes from all its segments."""
+
     def run(batches):
         for batch, texts in _texts(batches, 0, model):
-            scores = [sorted((s for _, _, s in segments(x)), reverse=True)[:50] for x in texts]
-            n = pa.array([len(x) for x in texts], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(1), n, pa.array(scores, pa.list_(pa.float64()))], ["label", "n", "scores"])
+            values = pa.array([float(measure(segments(x), len(x))) for x in texts], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([len(x) for x in texts], pa.int32()), values], ["label", "n", "value"])
 
     return run
 
