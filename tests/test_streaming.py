@@ -3,16 +3,21 @@ with the same tables as the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gapfill.operators import daily as D
 from gapfill.operators import trades as TR
 from gapfill.plans import inputs as I
 from gapfill.plans import report
 from gapfill.sources import tables as T
 from gapfill.streaming import bars as SB
+from gapfill.streaming import common
 from gapfill.streaming import trades as ST
 from tests.conftest import data_root
 
@@ -76,3 +81,41 @@ def test_alerts_pick_earliest_hit_whatever_the_arrival_order(spark, scratch_dir)
     got = SB.read_alerts(spark, f"{work}/log").select("ticker", "date", "bar_ts", "bar_close")
     wins = report.gap_fill_report(spark, data).where("final_outcome = 'win'").select("ticker", "date", "bar_ts", "bar_close")
     assert _rows(got) == _rows(wins)
+
+
+DAILY = "ticker string, date date, open double, high double, low double, close double, adj_close double, volume long"
+INTRADAY = "ticker string, ts timestamp, open double, high double, low double, close double, volume long"
+TRADES = "trade_id long, ticker string, ts timestamp, price double, qty long"
+
+
+@pytest.fixture(scope="module")
+def feed(spark):
+    """A data folder whose tables came in six small files each, with copies and late rows; all made up for the test."""
+    folder = tempfile.mkdtemp(prefix="gapfill-feed-")
+    day, start = dt.date(2024, 12, 2), dt.datetime(2024, 12, 2, 4)
+    tables = {
+        "equity_list": ("symbol string, series string", [[("AAA", "EQ"), ("BBB", "EQ")]]),
+        "company_records": ("fetch_id long, ticker string, fetched_at timestamp, payload string", [[(1, "AAA.NS", start, '{"sector": "Energy"}')]]),
+        "daily_bars": (DAILY, [[("AAA.NS", day + dt.timedelta(n), *[100.0 + n] * 5, n) for n in (9 - k, 8 - k)] for k in range(6)]),
+        "intraday_bars": (INTRADAY, [[(t, start + dt.timedelta(hours=9 * n), *[100.0 + n] * 4, n) for n in (9 - k, 8 - k) for t in ("AAA.NS", "ZZZ.NS")] for k in range(6)]),
+        "trades": (TRADES, [[(n, "AAA.NS", start + dt.timedelta(hours=9 * n), 100.0 + n, n) for n in (9 - k, 8 - k)] for k in range(6)]),
+    }
+    for name, (schema, files) in tables.items():
+        for rows in files:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(T.table_path(folder, name))
+    return folder
+
+
+BATCH_JOBS = {
+    SB.stream_daily_features: lambda s, d: D.daily_features(I.listed_daily_bars(s, d)),
+}
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda job: job.__name__)
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, feed, scratch_dir, monkeypatch, job):
+    expected = BATCH_JOBS[job](spark, feed)
+    for size, batches in ((common.BATCH_BYTES, 1), (1, 6)):
+        monkeypatch.setattr(common, "BATCH_BYTES", size)
+        got = job(spark, feed, f"{scratch_dir}/{size}")
+        assert _rows(got) == _rows(expected.select(*got.columns))
+        assert len([f for f in os.listdir(f"{scratch_dir}/{size}/checkpoint/commits") if f.isdigit()]) == batches
