@@ -26,14 +26,19 @@ from gapfill.streaming.common import read_store, run_until_caught_up, table_stre
 from gapfill.streaming.segments import add_batch, read_batches
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, store: str, key, partition_col: str) -> None:
-    """Append the rows whose key is not stored yet (rows sharing a key are identical)."""
-    rows = rows.dropDuplicates(list(key))
-    if sinks._exists(spark, store):
-        touched = rows.select(partition_col).distinct()
-        stored = read_store(spark, store, rows.schema).join(touched, partition_col, "left_semi").select(*key)
-        rows = rows.join(stored, list(key), "left_anti")
-    rows.write.mode("append").partitionBy(partition_col).parquet(store)
+def _not_stored(spark: SparkSession, bars: DataFrame, store: str) -> DataFrame:
+    """The bars whose (ticker, bar_ts) is not stored yet, once each (bars sharing a key are identical).
+
+    They are looked up among the stored bars of their tickers and session
+    dates. Both are short lists, however many bars there are.
+    """
+    key, new = ["ticker", "bar_ts"], bars.dropDuplicates(["ticker", "bar_ts"])
+    if not sinks._exists(spark, store):
+        return new
+    dates = [r.session_date for r in bars.select("session_date").distinct().collect()]
+    stored = read_store(spark, store, bars.schema).where(F.col("session_date").isin(dates)).select(*key)
+    stored = stored.join(F.broadcast(bars.select("ticker").distinct()), "ticker", "left_semi")
+    return new.join(stored, key, "left_anti")
 
 
 # Enriched bars --------------------------------------------------------------
@@ -49,12 +54,10 @@ def start_enriched_bars(spark: SparkSession, bars: DataFrame, listed: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         clean = T.with_nan_as_null(restrict_to_listed(batch, listed), T.BAR_PRICE_COLUMNS)
-        out = (
-            clean.select("ticker", local_time("ts").alias("bar_ts"), "open", "close", "volume")
-            .join(company, "ticker", "left")
-            .withColumn("session_date", F.to_date("bar_ts"))
-        )
-        _append_new(spark, out, store, ["ticker", "bar_ts"], "session_date")
+        local = clean.select("ticker", local_time("ts").alias("bar_ts"), "open", "close", "volume")
+        new = _not_stored(spark, local.withColumn("session_date", F.to_date("bar_ts")), store)
+        out = new.join(F.broadcast(company), "ticker", "left").hint("rebalance", F.col("session_date"))
+        out.write.mode("append").partitionBy("session_date").parquet(store)
 
     run_until_caught_up(bars.writeStream.foreachBatch(write), checkpoint)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapfill.operators import daily as D
 from gapfill.operators import trades as TR
 from gapfill.plans import inputs as I
-from gapfill.plans import report
+from gapfill.plans import intraday, report
 from gapfill.sources import tables as T
 from gapfill.streaming import bars as SB
 from gapfill.streaming import common
@@ -108,6 +108,7 @@ def feed(spark):
 
 BATCH_JOBS = {
     SB.stream_daily_features: lambda s, d: D.daily_features(I.listed_daily_bars(s, d)),
+    SB.stream_intraday_enriched: intraday.intraday_enriched,
 }
 
 
