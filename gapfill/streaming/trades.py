@@ -3,7 +3,8 @@
 Trades arrive late, copies are sent again, and a backfill may deliver its
 files in any order. No time limit could tell a late trade from a copy, so each
 micro-batch keeps the trades that earlier ones have not stored, looked up in
-the session dates it touches. No trade is ever dropped for being late.
+the session dates and the range of ids it touches. No trade is ever dropped for
+being late.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str, then: Cal
 
     def write(batch: DataFrame, batch_id: int) -> None:
         columns = ["trade_id", "ticker", "ts", "price", "qty"]
-        new = batch.select(*columns).distinct().withColumn("session_date", local_date("ts"))
         # A batch touches a few dates; as literals they prune the stored partitions.
-        dates = [r.session_date for r in new.select("session_date").distinct().collect()]
-        earlier = read_batches(spark, store, TRADE_SCHEMA, before=batch_id).where(F.col("session_date").isin(dates))
-        add_batch(new.join(earlier.select("trade_id"), "trade_id", "left_anti"), batch_id, store, by=["session_date"])
+        touched = batch.agg(F.collect_set(local_date("ts")).alias("dates"), F.min("trade_id").alias("first"), F.max("trade_id").alias("last")).first()
+        earlier = read_batches(spark, store, TRADE_SCHEMA, before=batch_id).where(F.col("session_date").isin(touched.dates))
+        earlier = earlier.where(F.col("trade_id").between(touched.first, touched.last)).select("trade_id")
+        # One shuffle by id serves both the distinct rows and the lookup.
+        new = batch.select(*columns).repartition("trade_id").distinct().withColumn("session_date", local_date("ts"))
+        add_batch(new.join(earlier, "trade_id", "left_anti"), batch_id, store, by=["session_date"])
         if then:
             then(read_batch(spark, store, TRADE_SCHEMA, batch_id), batch_id)
 

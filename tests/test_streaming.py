@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gapfill.functions.clock import local_date
 from gapfill.operators import daily as D
 from gapfill.operators import trades as TR
 from gapfill.plans import inputs as I
@@ -109,6 +110,7 @@ def feed(spark):
 BATCH_JOBS = {
     SB.stream_daily_features: lambda s, d: D.daily_features(I.listed_daily_bars(s, d)),
     SB.stream_intraday_enriched: intraday.intraday_enriched,
+    ST.stream_ingest_trades: lambda s, d: T.trades(s, d).withColumn("session_date", local_date("ts")),
 }
 
 
