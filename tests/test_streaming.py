@@ -111,6 +111,7 @@ BATCH_JOBS = {
     SB.stream_daily_features: lambda s, d: D.daily_features(I.listed_daily_bars(s, d)),
     SB.stream_intraday_enriched: intraday.intraday_enriched,
     ST.stream_ingest_trades: lambda s, d: T.trades(s, d).withColumn("session_date", local_date("ts")),
+    ST.stream_trades_5min_bars: lambda s, d: TR.five_minute_bars(T.trades(s, d)),
 }
 
 
