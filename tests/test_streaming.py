@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gapfill.functions.clock import local_date
+from gapfill.functions.clock import local_date, local_time
 from gapfill.operators import daily as D
 from gapfill.operators import trades as TR
 from gapfill.plans import inputs as I
@@ -112,6 +112,10 @@ BATCH_JOBS = {
     SB.stream_intraday_enriched: intraday.intraday_enriched,
     ST.stream_ingest_trades: lambda s, d: T.trades(s, d).withColumn("session_date", local_date("ts")),
     ST.stream_trades_5min_bars: lambda s, d: TR.five_minute_bars(T.trades(s, d)),
+    ST.stream_session_volume: lambda s, d: T.trades(s, d).groupBy("ticker", local_date("ts").alias("date")).agg(
+        F.count("*").alias("trades"), F.sum("qty").alias("volume"), F.sum(F.col("price") * F.col("qty")).alias("traded_value"),
+        local_time(F.max("ts")).alias("last_trade_ts"),
+    ),
 }
 
 
