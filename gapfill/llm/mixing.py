@@ -17,8 +17,10 @@ from gapfill.llm.scratch import Scratch
 from gapfill.llm.textbytes import LOWER, WORD_SPACE, Hasher, chunks, spans, utf8
 
 FEATURES = 256
-#: Texts that topics are fitted on, about, and how many of them a language needs for topics of its own.
-FIT_ROWS, OWN_ROWS = 16_000, 200
+#: Texts that a language needs for topics of its own, and how many of them, about, the first guess of its topics rests on.
+OWN_ROWS, FIRST_ROWS = 200, 1_000
+#: Profiles are stored as whole numbers, so that their sums do not depend on the order of the rows.
+SCALE = 65_535
 #: Documents of a cell that are drawn from together, about.
 DRAWN_ROWS = 500
 
@@ -34,34 +36,88 @@ def _word_profiles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _profile_batches(batches):
+    """The profiles of all texts with words."""
     for batch in batches:
         data, offsets = utf8(batch.column(0))
         for at, to, part, ends in chunks(data, offsets):
-            profiles = _word_profiles(part, ends)[0].astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in profiles], pa.binary()), batch.column(1).slice(at, to - at)], ["profile", "lang"])
+            profiles, n = _word_profiles(part, ends)
+            profiles = np.rint(profiles[n > 0] * SCALE).astype(np.uint16)
+            langs = batch.column(1).slice(at, to - at).filter(pa.array(n > 0))
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in profiles], pa.binary()), langs], ["profile", "lang"])
+
+
+def _points(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.uint16).reshape(-1, FEATURES)
+
+
+def _nearest(points: np.ndarray, langs: np.ndarray, centres: dict[str, np.ndarray]) -> np.ndarray:
+    """Each point's topic among those of its language; languages without topics of their own share those of ""."""
+    topic = np.zeros(len(points), dtype=np.int32)
+    for name in set(langs):
+        own = langs == name
+        topic[own] = (points[own] @ centres.get(name, centres[""]).T).argmax(axis=1)
+    return topic
+
+
+def _topic_sums(centres: dict[str, np.ndarray]):
+    """The sum of the profiles nearest to each centre, one row for each centre and task."""
+
+    def run(batches):
+        sums = {name: np.zeros((len(c), FEATURES), dtype=np.int64) for name, c in centres.items()}
+        for batch in batches:
+            points, langs = _points(batch.column(0)), np.array(batch.column(1).to_pylist(), dtype=object)
+            topic = _nearest(points.astype(np.float64), langs, centres)
+            for name in set(langs):
+                for k in np.unique(topic[langs == name]):
+                    sums[name][k] += points[(langs == name) & (topic == k)].sum(axis=0, dtype=np.int64)
+        rows = [(name, k, total.tolist()) for name, own in sums.items() for k, total in enumerate(own) if total.any()]
+        yield pa.RecordBatch.from_pylist([dict(zip(("lang", "topic", "sums"), r)) for r in rows], pa.schema([("lang", pa.string()), ("topic", pa.int32()), ("sums", pa.list_(pa.int64()))]))
+
+    return run
+
+
+def _fit_topics(texts: DataFrame, topics: int, seed: int, rounds: int = 12, tolerance: float = 1e-3) -> dict[str, np.ndarray]:
+    """The centres of each language's topics, by spherical k-means over all texts.
+
+    The first centres come from a few texts of each language. Every round then
+    assigns all texts and sums their profiles in Spark; only the sums, one for each
+    topic, come to the driver. It ends once no centre moves by more than ``tolerance``.
+    """
+    profiles = Scratch(texts.sparkSession, "topics").save(texts.mapInArrow(_profile_batches, "profile binary, lang string"), "profiles")
+    own = [r.lang for r in profiles.groupBy("lang").count().where(F.col("count") >= OWN_ROWS).collect()]
+    profiles = profiles.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(""))
+    # Equal profiles share a slot, so a text with many copies is taken once.
+    slots = profiles.groupBy("lang", F.pmod(F.xxhash64("profile"), F.lit(FIRST_ROWS)).alias("slot")).agg(F.min("profile").alias("profile"))
+    first = slots.select("profile", "lang").toArrow().combine_chunks()
+    points, langs = _points(first["profile"]) / SCALE, np.array(first["lang"].to_pylist(), dtype=object)
+    centres = {name: _cluster(points[langs == name], topics, seed) for name in {"", *langs}}
+    for _ in range(rounds):
+        sums = profiles.mapInArrow(_topic_sums(centres), "lang string, topic int, sums array<long>")
+        sums = sums.select("lang", "topic", F.posexplode("sums").alias("at", "sum")).groupBy("lang", "topic", "at").agg(F.sum("sum").alias("sum")).toArrow()
+        moved = {name: np.zeros_like(c) for name, c in centres.items()}
+        for name, topic, at, total in zip(*(c.to_pylist() for c in sums.columns)):
+            moved[name][topic, at] = total
+        for name, new in moved.items():
+            new[~new.any(axis=1)] = centres[name][~new.any(axis=1)]  # a centre without texts stays
+            new /= np.maximum(np.linalg.norm(new, axis=1, keepdims=True), 1e-9)
+        far = max(np.abs(moved[name] - centres[name]).max() for name in centres)
+        centres = moved
+        if far < tolerance:
+            break
+    return centres
 
 
 def with_topics(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", topic_col: str = "topic", tokens_col: str = "n_tokens", topics: int = 8, fit_rows: int = FIT_ROWS, seed: int = 0
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", topic_col: str = "topic", tokens_col: str = "n_tokens", topics: int = 8, seed: int = 0
 ) -> DataFrame:
     """``docs`` with a topic (0 to ``topics`` - 1) of its language and its number of words.
 
-    Topics are clusters of word profiles, fitted on about ``fit_rows`` texts
-    chosen by their hash; rare languages share theirs. Null and empty texts have
-    no tokens and topic 0. Existing columns stay; ones named ``topic_col`` or
-    ``tokens_col`` are replaced.
+    Topics are clusters of word profiles, fitted on all texts; rare languages
+    share theirs. Null and empty texts have no tokens and topic 0. Existing
+    columns stay; ones named ``topic_col`` or ``tokens_col`` are replaced.
     """
     docs = docs.drop(topic_col, tokens_col)
-    text, lang = F.col(text_col).cast("string"), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    every = max(1, docs.count() // fit_rows)
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0).select(text.alias("text"), lang.alias("lang")).distinct()
-    fitted = sample.mapInArrow(_profile_batches, "profile binary, lang string").limit(2 * fit_rows).toArrow()
-    points = np.array([np.frombuffer(p, dtype=np.float32) for p in fitted["profile"].to_pylist()]).reshape(-1, FEATURES)
-    langs = np.array(fitted["lang"].to_pylist(), dtype=object)
-    centres = {None: _cluster(points, topics, seed)}
-    for name in sorted(set(langs)):
-        if (langs == name).sum() >= OWN_ROWS:
-            centres[name] = _cluster(points[langs == name], topics, seed)
+    centres = _fit_topics(docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang")), topics, seed)
     at, by = (next(k for k, c in enumerate(docs.columns) if c.lower() == name.lower()) for name in (text_col, lang_col))
     schema = StructType([*docs.schema, StructField(topic_col, IntegerType()), StructField(tokens_col, LongType())])
 
@@ -71,12 +127,8 @@ def with_topics(
             names = np.array(batch.column(by).cast(pa.string()).fill_null("").to_pylist(), dtype=object)
             for first, to, part, ends in chunks(data, offsets):
                 profiles, n = _word_profiles(part, ends)
-                topic = np.zeros(to - first, dtype=np.int32)
-                for name in set(names[first:to]):
-                    own = names[first:to] == name
-                    topic[own] = (profiles[own] @ centres.get(name, centres[None]).T).argmax(axis=1)
                 columns = [c.slice(first, to - first) for c in batch.columns]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(topic), pa.array(n)], schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(_nearest(profiles, names[first:to], centres)), pa.array(n)], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -85,9 +137,12 @@ def _cluster(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Centres of spherical k-means; fewer points give fewer centres."""
     if not len(points):
         return np.zeros((1, FEATURES))
-    points = points[np.lexsort(points.T[:4])]
+    points = points[np.lexsort(points.T[::-1])]
     rng = np.random.default_rng(seed)
-    centres = points[rng.choice(len(points), min(k, len(points)), replace=False)].astype(np.float64)
+    centres, far = np.zeros((0, FEATURES)), np.ones(len(points))
+    while len(centres) < k and far.max() > 1e-6:  # points far from all earlier centres are the likelier next ones
+        centres = np.vstack([centres, points[rng.choice(len(points), p=far / far.sum())]])
+        far = np.maximum(1 - (points @ centres.T).max(axis=1), 0)
     for _ in range(25):
         near = (points @ centres.T).argmax(axis=1)
         for c in range(len(centres)):

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,26 @@ def test_kept_documents_meet_their_targets(spark):
     assert mixing.mix(docs.where("false"), {"source": 0.5}).count() == 0
 
 
+def test_topics_are_fitted_on_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FIRST_ROWS", 40)
+    # Made-up texts: two languages of their own with topics of 30 words each, and a rare one.
+    rng = random.Random(8)
+    words = {(lang, k): [f"{lang}{k}w{i}" for i in range(30)] for lang in "ab" for k in range(3)}
+    rows = [(" ".join(rng.choices(words[lang, i % 3], k=60)), lang) for lang in "ab" for i in range(300)] + [("some rare words", "c"), ("", "a"), (None, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    centres = mixing._fit_topics(docs.na.fill("", ["lang"]), 3, 0)
+    assert set(centres) == {"a", "b", ""}
+    got = mixing.with_topics(docs, topics=3).collect()
+    for lang in "ab":
+        own = [r for r in got if r.lang == lang and r.text]
+        assert len({(r.text.split()[0].split("w")[0], r.topic) for r in own}) == 3
+        # Each centre is the direction of the sum of all its texts, not of a few.
+        profiles = mixing._word_profiles(*mixing.utf8(pa.array([r.text for r in own])))[0]
+        for topic in range(3):
+            mean = profiles[[r.topic == topic for r in own]].sum(axis=0)
+            assert np.allclose(centres[lang][topic], mean / np.linalg.norm(mean), atol=1e-4)
+
+
 def test_revisits(spark):
     # Made-up captures of one page.
     day = lambda d: dt.datetime(2024, 1, d)
