@@ -40,10 +40,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def even_out_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample up to 90 % of the tokens towards a slightly more even mix of sources, languages and their topics."""
+    """Sample documents towards a more even mix of sources, languages and their topics."""
     docs, back = set_aside(docs, "topic", "n_tokens", "weight", "probability", "kept")
-    margins = {"source": 0.97, "lang": 0.97, "topic": 0.99}
-    mixed = mixing.mix(mixing.with_topics(docs), margins, within={"topic": "lang"}, keep_share=0.9)
+    mixed = mixing.mix(mixing.with_topics(docs), {"source": 0.8, "lang": 0.8, "topic": 0.95}, within={"topic": "lang"})
     return back(mixed.where("kept").select(*docs.columns))
 
 
