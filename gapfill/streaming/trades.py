@@ -36,7 +36,8 @@ def start_trade_ingest(trades: DataFrame, store: str, checkpoint: str, then: Cal
     def write(batch: DataFrame, batch_id: int) -> None:
         columns = ["trade_id", "ticker", "ts", "price", "qty"]
         # A batch touches a few dates; as literals they prune the stored partitions.
-        touched = batch.agg(F.collect_set(local_date("ts")).alias("dates"), F.min("trade_id").alias("first"), F.max("trade_id").alias("last")).first()
+        dates = batch.groupBy(local_date("ts").alias("date")).agg(F.min("trade_id").alias("first"), F.max("trade_id").alias("last"))
+        touched = dates.agg(F.collect_set("date").alias("dates"), F.min("first").alias("first"), F.max("last").alias("last")).first()
         earlier = read_batches(spark, store, TRADE_SCHEMA, before=batch_id).where(F.col("session_date").isin(touched.dates))
         earlier = earlier.where(F.col("trade_id").between(touched.first, touched.last)).select("trade_id")
         # One shuffle by id serves both the distinct rows and the lookup.
@@ -69,9 +70,14 @@ PARTIAL_BAR_SCHEMA = (
 
 def _bar_partials(batch: DataFrame) -> DataFrame:
     """Partial bars of one micro-batch of distinct trades, with the ordering
-    keys of their first and last trade so partials can be combined."""
+    keys of their first and last trade so partials can be combined.
+
+    Stored trades lie in no order, so a task rarely has two of one bar. They are
+    therefore brought together before they are aggregated, not after.
+    """
     order = trade_order()
-    return batch.groupBy("ticker", local_bucket_start("ts", 5).alias("bar_ts")).agg(
+    trades = batch.withColumn("bar_ts", local_bucket_start("ts", 5)).repartition("ticker", "bar_ts")
+    return trades.groupBy("ticker", "bar_ts").agg(
         F.min(order).alias("open_key"),
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

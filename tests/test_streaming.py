@@ -127,3 +127,8 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, feed, scratch_dir, m
         got = job(spark, feed, f"{scratch_dir}/{size}")
         assert _rows(got) == _rows(expected.select(*got.columns))
         assert len([f for f in os.listdir(f"{scratch_dir}/{size}/checkpoint/commits") if f.isdigit()]) == batches
+
+
+def test_trades_of_a_bar_meet_before_they_are_aggregated(spark, feed):
+    plan = ST._bar_partials(T.read_table(spark, feed, "trades"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange") == plan.rindex("Exchange")
