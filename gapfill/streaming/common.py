@@ -17,7 +17,7 @@ from gapfill.sources.sinks import _exists
 from gapfill.sources.tables import read_table, table_path
 
 #: Size of the new files that a micro-batch takes together; a larger file comes alone.
-BATCH_BYTES = 256 << 20
+BATCH_BYTES = 1 << 30
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

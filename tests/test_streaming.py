@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -132,3 +133,20 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, feed, scratch_dir, m
 def test_trades_of_a_bar_meet_before_they_are_aggregated(spark, feed):
     plan = ST._bar_partials(T.read_table(spark, feed, "trades"))._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange") == plan.rindex("Exchange")
+
+
+def test_a_backlog_of_large_files_is_one_micro_batch(spark, scratch_dir):
+    folder = f"{scratch_dir}/trades.parquet"
+    os.makedirs(folder)
+    for k in range(3):  # made-up trades, in files that a gap before the footer makes 100 MB long
+        row = (k, "AAA.NS", dt.datetime(2024, 12, 2, 4), 100.0, 1)
+        spark.createDataFrame([row], TRADES).coalesce(1).write.parquet(f"{scratch_dir}/{k}")
+        data = next(Path(f"{scratch_dir}/{k}").glob("*.parquet")).read_bytes()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        with open(f"{folder}/{k}.parquet", "wb") as large:
+            large.write(data[:-footer])
+            large.seek(100 << 20)
+            large.write(data[-footer:])
+    got = ST.stream_session_volume(spark, scratch_dir, f"{scratch_dir}/work")
+    assert [(r.trades, r.volume, r.traded_value) for r in got.collect()] == [(3, 3, 300.0)]
+    assert [f for f in os.listdir(f"{scratch_dir}/work/checkpoint/commits") if f.isdigit()] == ["0"]
