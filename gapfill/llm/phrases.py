@@ -1,11 +1,13 @@
 """Phrases whose words belong together, mined from a whole corpus.
 
 A phrase can only be frequent if all shorter runs of words in it are. So words
-and pairs are counted first, then triples of frequent pairs, in a table of hashed
-slots whose size is fixed: a slot may hold several runs, which can let a rare one
-pass but never stops a frequent one. Every word then starts a suffix that ends
-before its first rare run. Equal suffixes of one piece of text are merged, and
-the rest is sent to tasks by leading words. There a multikey three-way quicksort
+and pairs are counted first, then triples of frequent pairs, then longer runs of
+frequent triples, in a table of hashed slots whose size is fixed: a slot may hold
+several runs, which can let a rare one pass but never stops a frequent one. What
+passes is counted again in a second slot, which few rare runs pass as well
+(multistage hashing: Fang et al., 1998). Every word then starts a suffix that ends
+before its first rare run. Each core merges equal suffixes of all texts it reads,
+and the rest is sent to tasks by leading words. There a multikey three-way quicksort
 (Bentley and Sedgewick, 1997) sorts them: the size of each partition of equal
 words is the count of a phrase, and partitions that are too small to hold a
 frequent one are abandoned.
@@ -53,20 +55,35 @@ def _words(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray):
     return data, starts, ends, np.maximum(Hasher(data)(starts, ends), np.uint64(1)), langs[text], follows
 
 
-def _slots(lang: np.ndarray, code: np.ndarray) -> list[np.ndarray]:
-    """The slots of each word, of each word with the next one, and with the next two."""
+def _runs(lang: np.ndarray, code: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of each word alone, with the next one, and so on up to ``longest`` words."""
     runs = [mix(lang ^ code)]
-    for k in (1, 2):
+    for k in range(1, longest):
         runs.append(mix(runs[-1][: max(0, len(code) - k)] + code[k:]))
-    return [(run & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64) for run in runs]
+    return runs
 
 
-def _frequent_pairs(bits: np.ndarray, word: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are frequent, and which of them form a frequent pair with the next one."""
-    known = _has(bits, word)
-    alive = follows & known
-    alive[:-1] &= known[1:] & _has(bits, pair)
-    return known, alive
+def _slot(run: np.ndarray, second: bool = False) -> np.ndarray:
+    return (run >> np.uint64(32 * second) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+
+def _likely(bits: np.ndarray, runs: list[np.ndarray], follows: np.ndarray, once: int, twice: int) -> list[np.ndarray]:
+    """For each size, which runs can be frequent.
+
+    All shorter runs in them can, and so do the slots say: the first ones of up
+    to ``once`` words, and the second ones of up to ``twice``.
+    """
+    likely: list[np.ndarray] = []
+    for size, run in enumerate(runs, 1):
+        at = np.flatnonzero(likely[-1][:-1] & likely[-1][1:]) if likely else np.arange(len(run))
+        if size == 2:
+            at = at[follows[at]]
+        for second, counted in enumerate((once, twice)):
+            if size <= counted:
+                at = at[_has(bits, _slot(run[at], bool(second)))]
+        likely.append(np.zeros(len(run), dtype=bool))
+        likely[-1][at] = True
+    return likely
 
 
 def _texts(batches) -> Iterator[tuple]:
@@ -77,8 +94,13 @@ def _texts(batches) -> Iterator[tuple]:
             yield _words(part, ends, langs[at:to])
 
 
-def _count_slots(known=None):
-    """How often each slot is used, as one row for each range of slots: by words and pairs, or by triples of ``known`` pairs."""
+def _count_slots(known, once: int, twice: int, longest: int):
+    """How often each slot is used, as one row for each range of slots.
+
+    Runs of up to ``once`` words have their first slots in ``known``, those of up
+    to ``twice`` words their second ones too. Counted are the next slots of all
+    runs of up to ``longest`` words that can be frequent.
+    """
 
     def ranges(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         slots, back = np.unique(np.concatenate([s for s, _ in held]), return_inverse=True)
@@ -92,13 +114,11 @@ def _count_slots(known=None):
 
     def run(batches):
         held = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        bits = np.frombuffer(known.value, dtype=np.uint8) if known else None
         for _, _, _, code, lang, follows in _texts(batches):
-            word, pair, triple = _slots(lang, code)
-            if known is None:
-                used = np.concatenate([word, pair[follows[:-1]]])
-            else:
-                _, alive = _frequent_pairs(np.frombuffer(known.value, dtype=np.uint8), word, pair, follows)
-                used = triple[alive[:-2] & alive[1:-1]]
+            runs = _runs(lang, code, longest)
+            likely = _likely(bits, runs, follows, once, twice)
+            used = np.concatenate([_slot(runs[k][likely[k]], k < once) for k in range(twice, longest)])
             held.append(np.unique(used, return_counts=True))
             if sum(len(s) for s, _ in held) > HELD_SLOTS:
                 yield ranges(held)
@@ -146,7 +166,7 @@ def _suffix_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(whole[order], pa.int32()), pa.array(n[order]), codes, pa.array(text[order], pa.string())], ["whole", "n", "codes", "word"])
 
 
-def _suffix_batches(bits, longest: int):
+def _suffix_batches(bits, twice: int, longest: int):
     """Distinct suffixes of frequent pairs with their counts.
 
     ``whole`` says from how many words on a row counts for a phrase: 0 for all
@@ -158,21 +178,16 @@ def _suffix_batches(bits, longest: int):
         frequent, common = (np.frombuffer(b, dtype=np.uint8) for b in bits.value)
         held: list[tuple[np.ndarray, ...]] = []
         for data, starts, ends, code, lang, follows in _texts(batches):
-            m, word_hash = len(code), mix(lang ^ code)
-            word, pair, triple = _slots(lang, code)
-            known, alive = _frequent_pairs(frequent, word, pair, follows)
-            lead = np.flatnonzero(alive)
+            runs = _runs(lang, code, longest)
+            likely = _likely(frequent, runs, follows, longest, twice)
+            lead, row = np.flatnonzero(likely[1]), np.cumsum(likely[1]) - 1
             rows = np.full((len(lead), longest + 1), _END)
             rows[:, 0], rows[:, 1] = lang[lead], code[lead]
-            rows[:, 2] = code[np.minimum(lead + 1, m - 1)]
-            longer = np.zeros(m + longest, dtype=bool)
-            longer[: len(triple)] = alive[:-2] & alive[1:-1] & _has(frequent, triple)
-            on = np.ones(len(lead), dtype=bool)
-            for k in range(2, longest):
-                on = on & longer[lead + k - 2]
-                rows[on, k + 1] = code[lead[on] + k]
-
-            spread = _has(common, pair[lead])
+            for size in range(2, longest + 1):
+                at = np.flatnonzero(likely[size - 1])
+                rows[row[at], size] = code[at + size - 1]
+
+            spread = _has(common, _slot(runs[1][lead]))
             parts, wholes = [rows[~spread]], [np.full(int((~spread).sum()), 2)]
             for size in range(2, longest + 1):
                 cut = rows[spread & (rows[:, size] != _END)]
@@ -182,8 +197,8 @@ def _suffix_batches(bits, longest: int):
             rows, whole = np.concatenate(parts), np.concatenate(wholes)
             held.append(_merged(rows, whole, np.ones(len(rows)), np.full(len(rows), None, dtype=object)))
 
-            single = np.flatnonzero(known)
-            _, first, n = np.unique(word_hash[single], return_index=True, return_counts=True)
+            single = np.flatnonzero(likely[0])
+            _, first, n = np.unique(runs[0][single], return_index=True, return_counts=True)
             single, raw = single[first], data.tobytes()
             text = [raw[a:b].decode() for a, b in zip(starts[single].tolist(), ends[single].tolist())]
             langs, words = np.unique(lang, return_counts=True)
@@ -192,9 +207,10 @@ def _suffix_batches(bits, longest: int):
             held.append((few, np.repeat([1, 0], [len(single), len(langs)]), np.append(n, words), np.array([*text, *[None] * len(langs)], dtype=object)))
             if sum(len(x[0]) for x in held) > HELD_ROWS:
                 held = [_merged(*(np.concatenate(x) for x in zip(*held)))]
-                if len(held[0][0]) > HELD_ROWS // 2:
-                    yield _suffix_rows(held)
-                    held = []
+                if len(held[0][0]) > HELD_ROWS // 2:  # keep those that come often
+                    rare = held[0][2] <= np.median(held[0][2])
+                    yield _suffix_rows([tuple(x[rare] for x in held[0])])
+                    held = [tuple(x[~rare] for x in held[0])]
         if held:
             yield _suffix_rows(held)
 
@@ -263,6 +279,19 @@ def _counted(slots: DataFrame, least: int, common: int) -> tuple[np.ndarray, np.
     return bits[0], bits[1], sum(r.uses for r in found)
 
 
+def _suffixes(docs: DataFrame, text_col: str, lang_col: str, least: int, longest: int, common: int) -> tuple[DataFrame, int]:
+    """Merged suffixes of frequent pairs, and how often frequent words and pairs occur."""
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.xxhash64(_language(lang_col)).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    frequent, spread, uses = _counted(texts.mapInArrow(_count_slots(None, 0, 0, 2), SLOTS), least, common)
+    for once, twice, size in ((2, 0, 3), (3, 2, max(3, longest))):
+        known = context.broadcast(frequent.tobytes())
+        frequent = frequent | _counted(texts.mapInArrow(_count_slots(known, once, twice, size), SLOTS), least, common)[0]
+    bits = context.broadcast([frequent.tobytes(), spread.tobytes()])
+    # One task for each core: every further one would send the same phrases again.
+    return texts.coalesce(context.defaultParallelism).mapInArrow(_suffix_batches(bits, 3, longest), "whole int, n long, codes array<long>, word string"), uses
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 100, longest: int = 5, common: int = COMMON) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times in a language.
 
@@ -270,14 +299,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     count; a row of one word has it in ``word``, and one of no word counts all
     words of the language.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.xxhash64(_language(lang_col)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    frequent, spread, uses = _counted(texts.mapInArrow(_count_slots(), SLOTS), least, common)
-    pairs = spark.sparkContext.broadcast(frequent.tobytes())
-    triples, _, _ = _counted(texts.mapInArrow(_count_slots(pairs), SLOTS), least, common)
-    known = spark.sparkContext.broadcast([(frequent | triples).tobytes(), spread.tobytes()])
-    suffixes = texts.mapInArrow(_suffix_batches(known, longest), "whole int, n long, codes array<long>, word string")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), uses // TASK_ROWS + 1)
+    suffixes, uses = _suffixes(docs, text_col, lang_col, least, longest, common)
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), uses // TASK_ROWS + 1)
     return suffixes.repartition(tasks, F.slice("codes", 1, F.col("whole") + 1)).mapInArrow(_sort_batches(least, longest), "codes array<long>, n long, word string")
 
 

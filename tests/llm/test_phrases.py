@@ -66,6 +66,23 @@ def test_phrases_equal_a_full_count(spark, texts, common):
         assert sorted((r.codes, r.n) for r in got.collect()) == sorted((r.codes, r.n) for r in usual.collect())
 
 
+def test_each_core_sends_a_frequent_phrase_once_and_no_rare_one(spark, texts):
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(40)
+    frequent = {tuple(r.codes) for r in phrases.frequent_phrases(docs, least=20).collect()}
+    sent = Counter(tuple(r.codes) for r in phrases._suffixes(docs, "text", "lang", 20, 5, phrases.COMMON)[0].collect())
+    assert set(sent) <= frequent
+    assert max(sent.values()) <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("longest", [2, 3, 5])
+def test_suffixes_handed_on_early_change_no_count(spark, texts, monkeypatch, longest):
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(5)
+    usual = sorted((r.codes, r.n) for r in phrases.frequent_phrases(docs, least=20).collect() if len(r.codes) <= longest + 1)
+    monkeypatch.setattr(phrases, "HELD_ROWS", 30)
+    monkeypatch.setattr(phrases, "PIECE_BYTES", 500)
+    assert sorted((r.codes, r.n) for r in phrases.frequent_phrases(docs, least=20, longest=longest).collect()) == usual
+
+
 def test_no_phrases_without_texts(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert phrases.collocations(docs).collect() == []
