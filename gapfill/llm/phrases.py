@@ -113,13 +113,14 @@ def _count_slots(known, once: int, twice: int, longest: int):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for t, c in columns], ["part", "slots", "counts"])
 
     def run(batches):
-        held = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        held = [(np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.uint32))]
         bits = np.frombuffer(known.value, dtype=np.uint8) if known else None
         for _, _, _, code, lang, follows in _texts(batches):
             runs = _runs(lang, code, longest)
             likely = _likely(bits, runs, follows, once, twice)
             used = np.concatenate([_slot(runs[k][likely[k]], k < once) for k in range(twice, longest)])
-            held.append(np.unique(used, return_counts=True))
+            slots, n = np.unique(used.astype(np.uint32), return_counts=True)
+            held.append((slots, n.astype(np.uint32)))
             if sum(len(s) for s, _ in held) > HELD_SLOTS:
                 yield ranges(held)
                 held = held[:1]
